@@ -5,6 +5,11 @@ moves every row into a single task.  Here the rows are range-partitioned on
 the order instead, numbered inside each sorted partition, and shifted by the
 sizes of the partitions before them.  The table of partition sizes has one
 row per partition, so it is small by construction and safe to broadcast.
+
+Range bounds come from sampling, so two evaluations of the same plan can cut
+the order at different places.  The numbered rows are therefore checkpointed
+to the session's checkpoint folder once, and both the partition sizes and
+the rows are read from that copy; a lost executor cannot make them disagree.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudscope.session import checkpoint_root
+
 
 def partition_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -23,12 +30,14 @@ def sorted_positions(df: DataFrame, order: list[Column | str]) -> DataFrame:
     ``_pos`` grows with the order inside each partition, and partitions hold
     consecutive ranges of the order.
     """
-    return (
+    checkpoint_root(df.sparkSession)
+    numbered = (
         df.repartitionByRange(partition_count(df), *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    return numbered.checkpoint(eager=True)
 
 
 def global_row_number(df: DataFrame, order: list[Column | str], name: str = "rank") -> DataFrame:

@@ -8,6 +8,8 @@ side before shuffling and a hot customer or merchant never sits in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -311,21 +313,18 @@ def merchant_fraud_concentration(tx: DataFrame, top_share: float = 0.05) -> Data
         .groupBy("merchant_id")
         .agg(F.count_if(FRAUD).alias("fraud_count"))
     )
+    totals = per_merchant.agg(F.count("*").alias("merchant_count"), F.sum("fraud_count").alias("total_fraud_count")).first()
+    merchants = totals["merchant_count"]
+    total_fraud = totals["total_fraud_count"] or 0
+    k = math.ceil(merchants * top_share)
     ranked = global_row_number(per_merchant, [F.col("fraud_count").desc(), F.col("merchant_id")], "_rank")
-    totals = per_merchant.agg(
-        F.count("*").alias("merchant_count"), F.sum("fraud_count").alias("total_fraud_count")
-    ).withColumn("top_merchants", F.ceil(F.col("merchant_count") * F.lit(top_share)).cast("bigint"))
-    top = (
-        ranked.crossJoin(F.broadcast(totals.select("top_merchants")))
-        .where(F.col("_rank") <= F.col("top_merchants"))
-        .agg(F.sum("fraud_count").alias("top_fraud_count"))
-    )
-    return totals.crossJoin(top).select(
-        "merchant_count",
-        "top_merchants",
-        F.coalesce("top_fraud_count", F.lit(0)).cast("bigint").alias("top_fraud_count"),
-        F.coalesce("total_fraud_count", F.lit(0)).cast("bigint").alias("total_fraud_count"),
-        F.try_divide(F.col("top_fraud_count").cast("double"), F.col("total_fraud_count")).alias("fraud_share"),
+    top = ranked.where(F.col("_rank") <= k).agg(F.coalesce(F.sum("fraud_count"), F.lit(0)).alias("top_fraud_count"))
+    return top.select(
+        F.lit(merchants).cast("bigint").alias("merchant_count"),
+        F.lit(k).cast("bigint").alias("top_merchants"),
+        F.col("top_fraud_count").cast("bigint"),
+        F.lit(total_fraud).cast("bigint").alias("total_fraud_count"),
+        F.try_divide(F.col("top_fraud_count").cast("double"), F.lit(total_fraud)).alias("fraud_share"),
     )
 
 
