@@ -113,3 +113,20 @@ def with_previous(timeline: Timeline, columns: Sequence[str], prefix: str = "pre
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two microsecond times in seconds."""
     return (later - earlier) / F.lit(1_000_000.0)
+
+
+def timeline_positions(timeline: Timeline, name: str = "seq") -> DataFrame:
+    """Home rows with ``name``, the 1-based position in the customer's whole timeline.
+
+    Local row numbers inside each bucket are shifted by the rows of the
+    customer's earlier buckets, from a table with one row per bucket.
+    """
+    rows = timeline.home(timeline.rows.withColumn("_local", F.row_number().over(timeline.seq)))
+    sizes = rows.groupBy(timeline.key, "_bucket").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(timeline.key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (
+        rows.join(offsets.select(timeline.key, "_bucket", "_before"), [timeline.key, "_bucket"])
+        .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
+        .drop("_local", "_before")
+    )

@@ -27,7 +27,10 @@ from fraudscope.functions.calendar import (
 from fraudscope.operators.ranking import global_row_number
 from fraudscope.plans.common import current_feed, raw_feed
 
-FRAUD = F.col("is_fraud") == 1
+
+
+def _fraud():
+    return F.col("is_fraud") == 1
 
 # Amount bands, right-closed: (0, 100], (100, 500], (500, 1000], (1000, 5000], (5000, 10000], above 10000.
 AMOUNT_BANDS = [
@@ -54,12 +57,12 @@ RISK_TIERS = [
 
 def hourly_fraud_stats(tx: DataFrame) -> DataFrame:
     """Per UTC hour: fraud count, labelled count, fraud rate and mean amount."""
-    rate = rounded_ratio(F.count_if(FRAUD), F.count("is_fraud"), 4)
+    rate = rounded_ratio(F.count_if(_fraud()), F.count("is_fraud"), 4)
     return (
         tx.where(F.col("timestamp").isNotNull())
         .groupBy(hour_of_day().alias("hour"))
         .agg(
-            F.count_if(FRAUD).alias("fraud_count"),
+            F.count_if(_fraud()).alias("fraud_count"),
             F.count("is_fraud").alias("total_count"),
             rate.alias("fraud_rate"),
             exact_mean("amount", 4).alias("avg_amount"),
@@ -73,7 +76,7 @@ def daily_fraud_stats(tx: DataFrame) -> DataFrame:
     return (
         tx.where(F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"))
-        .agg(F.count_if(FRAUD).alias("fraud_count"), F.count("is_fraud").alias("total_count"))
+        .agg(F.count_if(_fraud()).alias("fraud_count"), F.count("is_fraud").alias("total_count"))
         .withColumn("fraud_rate", F.try_divide(F.col("fraud_count"), F.col("total_count")))
     )
 
@@ -229,7 +232,7 @@ def merchant_summary(tx: DataFrame) -> DataFrame:
             F.count("*").alias("tx_count"),
             exact_mean("amount", 4).alias("avg_amount"),
             exact_sum("amount", 4).alias("total_volume"),
-            F.count_if(FRAUD).alias("fraud_count"),
+            F.count_if(_fraud()).alias("fraud_count"),
             rounded_ratio(F.sum("is_fraud"), F.count("is_fraud"), 4).alias("fraud_rate"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )
@@ -242,7 +245,7 @@ def _merchant_rates(tx: DataFrame) -> DataFrame:
         .groupBy("merchant_id")
         .agg(
             F.count("*").alias("tx_count"),
-            F.count_if(FRAUD).alias("fraud_count"),
+            F.count_if(_fraud()).alias("fraud_count"),
             rounded_ratio(F.sum("is_fraud"), F.count("is_fraud"), 4).alias("fraud_rate"),
         )
     )
@@ -311,7 +314,7 @@ def merchant_fraud_concentration(tx: DataFrame, top_share: float = 0.05) -> Data
     per_merchant = (
         tx.where(F.col("merchant_id").isNotNull() & F.col("is_fraud").isNotNull())
         .groupBy("merchant_id")
-        .agg(F.count_if(FRAUD).alias("fraud_count"))
+        .agg(F.count_if(_fraud()).alias("fraud_count"))
     )
     totals = per_merchant.agg(F.count("*").alias("merchant_count"), F.sum("fraud_count").alias("total_fraud_count")).first()
     merchants = totals["merchant_count"]
