@@ -42,6 +42,10 @@ def _normal(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64()
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) == 1):
+        return tuple(_normal(x) for x in list(v))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _normal(x)) for k, x in v.items()))
     if hasattr(v, "item") and not isinstance(v, (list, dict, str)):
         try:
             return v.item()
