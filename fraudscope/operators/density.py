@@ -2,9 +2,8 @@
 
 Two passes over the values: one aggregation for n, the sample deviation and
 the range (a single row, read back as literals), then one aggregation that
-adds every value's kernel at each grid point.  The grid points are literal
-columns of that one aggregation, so rows are never multiplied and Spark sums
-partial results per task before combining them.
+adds every value's kernel at each grid point.  The grid is a fixed-size
+literal, and Spark sums kernels per task before combining the partial sums.
 """
 
 from __future__ import annotations
@@ -34,9 +33,11 @@ def gaussian_kde(values: DataFrame, value: str, grid: int = 200) -> DataFrame:
     step = (hi - lo) / (grid - 1)
     xs = [lo + i * step for i in range(grid)]
     inv = 1.0 / (2.0 * h * h)
-    sums = v.agg(*[F.sum(F.exp(-((F.col("_v") - F.lit(x)) ** 2) * F.lit(inv))).alias(f"d{i}") for i, x in enumerate(xs)])
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    points = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("point"), F.lit(x).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density")) for i, x in enumerate(xs)])
+    # Each value meets the fixed grid through a literal array; partial sums per
+    # grid point are combined map-side, so only ``grid`` rows per task shuffle.
+    points = F.posexplode(F.array(*[F.lit(x) for x in xs])).alias("point", "x")
+    kernels = v.select("_v", points).select(
+        F.col("point").cast("int").alias("point"), "x", F.exp(-((F.col("_v") - F.col("x")) ** 2) * F.lit(inv)).alias("_k")
     )
-    return sums.select(points.alias("_p")).select("_p.point", "_p.x", "_p.density")
+    return kernels.groupBy("point", "x").agg((F.sum("_k") * F.lit(norm)).alias("density"))
