@@ -95,12 +95,20 @@ def build_features(
     profiles: dict[str, DataFrame] | None = None,
     new_merchant_below: int = 100,
     velocity_above: int = 3,
+    keep: list[str] | None = None,
+    tie: str = "transaction_id",
 ) -> DataFrame:
-    """Key columns plus the 42 library features, one row per input row."""
+    """Key columns plus the 42 library features, one row per input row.
+
+    ``keep`` names extra input columns carried to the output; ``tie`` orders
+    rows of a customer at the same instant (a unique column).
+    """
     profiles = profiles or fit_library_profiles(tx)
-    base = tx.select(*KEY_COLUMNS, "merchant_category")
+    keep = [c for c in (keep or []) if c not in KEY_COLUMNS]
+    extra = [c for c in [tie] if c not in KEY_COLUMNS and c not in keep]
+    base = tx.select(*KEY_COLUMNS, "merchant_category", *keep, *extra)
     hours = velocity.ROLLING_HOURS
-    tl = Timeline.build(base, lookback=max(hours) * MICROS_PER_HOUR)
+    tl = Timeline.build(base, lookback=max(hours) * MICROS_PER_HOUR, tie=tie)
     windows = {}
     for w in hours:
         windows[f"tx_count_{w}h"] = velocity.rolling_count(tl, w)
@@ -144,7 +152,7 @@ def build_features(
         "is_first_merchant_transaction": (pair_count == 1).cast("int"),
         "customer_merchant_frequency": pair_count,
     }
-    return joined.withColumns(cols).select(*KEY_COLUMNS, *FEATURES)
+    return joined.withColumns(cols).select(*KEY_COLUMNS, *keep, *FEATURES)
 
 
 def build_rule_features(tx: DataFrame, insights: dict) -> DataFrame:
