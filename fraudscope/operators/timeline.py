@@ -86,27 +86,37 @@ class Timeline:
         return df.where(F.col("_home")).drop("_home")
 
 
-def with_previous(timeline: Timeline, columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
+def with_previous(
+    timeline: Timeline,
+    columns: Sequence[str],
+    prefix: str = "prev_",
+    per_key: DataFrame | None = None,
+) -> DataFrame:
     """Home rows with the previous row's ``_us`` and ``columns`` attached.
 
     Adds ``{prefix}_us`` and ``{prefix}{c}``; all NULL on a customer's first
-    row.  The result keeps ``_us`` and ``_bucket``.
+    row.  The result keeps ``_us`` and ``_bucket``.  ``per_key`` (one row per
+    key, such as a customer profile) is attached through the same small
+    per-bucket table, so the rows are not shuffled again by key alone.
     """
-    seq = timeline.seq
+    key, seq = timeline.key, timeline.seq
     cols = ["_us", *columns]
-    rows = timeline.rows.withColumns({f"_lag{c}": F.lag(c).over(seq) for c in cols}).withColumn(
-        "_is_last", F.lead("_us").over(seq).isNull()
-    )
-    lasts = rows.where(F.col("_home") & F.col("_is_last")).select(timeline.key, "_bucket", *cols)
-    by_bucket = Window.partitionBy(timeline.key).orderBy("_bucket")
-    carried = lasts.select(
-        timeline.key, "_bucket", *[F.lag(c).over(by_bucket).alias(f"_carry{c}") for c in cols]
+    rows = timeline.rows.withColumns({f"_lag{c}": F.lag(c).over(seq) for c in cols})
+    # One row per (key, bucket): its last home row, from map-side partial aggregation.
+    lasts = (
+        timeline.rows.where(F.col("_home"))
+        .groupBy(key, "_bucket")
+        .agg(F.max_by(F.struct(*cols), F.struct("_us", timeline.tie)).alias("_last"))
     )
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    carried = lasts.select(key, "_bucket", *[F.lag(F.col(f"_last.{c}")).over(by_bucket).alias(f"_carry{c}") for c in cols])
+    if per_key is not None:
+        carried = carried.join(per_key, key, "left")
     home = rows.where(F.col("_home"))
-    joined = home.join(carried, [timeline.key, "_bucket"], "left")
+    joined = home.join(carried, [key, "_bucket"], "left")
     inside = F.col("_lag_us").isNotNull()
     prev = {f"{prefix}{c}": F.when(inside, F.col(f"_lag{c}")).otherwise(F.col(f"_carry{c}")) for c in cols}
-    drop = [f"_lag{c}" for c in cols] + [f"_carry{c}" for c in cols] + ["_is_last", "_home"]
+    drop = [f"_lag{c}" for c in cols] + [f"_carry{c}" for c in cols] + ["_home"]
     return joined.withColumns(prev).drop(*drop)
 
 

@@ -26,3 +26,32 @@ def valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+# Feed columns the feature and model jobs read.
+FEATURE_INPUT = [
+    "transaction_id",
+    "customer_id",
+    "merchant_id",
+    "timestamp",
+    "amount",
+    "is_fraud",
+    "merchant_category",
+    "latitude",
+    "longitude",
+]
+
+
+def shared_valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid current rows, de-duplicated once and kept for a job's several branches.
+
+    A job that joins profiles back onto the rows reads the feed in several
+    branches; without this each branch would scan and shuffle it again.  The
+    kept copy can be recomputed after a lost executor with the same result,
+    because only exact copies tie on (transaction_id, ingested_at).
+    """
+    from pyspark import StorageLevel
+
+    rows = valid_feed(spark, tables_dir).select(*FEATURE_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    return rows

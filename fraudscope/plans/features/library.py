@@ -20,7 +20,7 @@ from fraudscope.functions.calendar import MICROS_PER_HOUR
 from fraudscope.operators import profiles as prof
 from fraudscope.operators import velocity
 from fraudscope.operators.timeline import Timeline, seconds_between, with_previous
-from fraudscope.plans.common import current_feed, valid_feed
+from fraudscope.plans.common import current_feed, shared_valid_feed
 from fraudscope.plans.features.behaviour import KM_PER_DEGREE
 from fraudscope.plans.features.profile_jobs import high_risk_category_flag
 from fraudscope.plans.ingest import feed
@@ -115,14 +115,13 @@ def build_features(
         windows[f"tx_amount_sum_{w}h"] = velocity.rolling_amount(tl, w)
         windows[f"unique_merchants_{w}h"] = velocity.rolling_unique(tl, w)
     tl = Timeline(tl.rows.withColumns(windows), tl.key, tl.tie)
-    rows = with_previous(tl, [])
+    # The customer profile rides on the per-bucket table of the timeline join.
+    rows = with_previous(tl, [], per_key=profiles["customer"])
 
-    customer = profiles["customer"]
     merchant = profiles["merchant"]
     pairs = profiles["customer_merchant"]
     joined = (
-        rows.join(customer, "customer_id", "left")
-        .join(merchant, "merchant_id", "left")
+        rows.join(merchant, "merchant_id", "left")
         .join(pairs, ["customer_id", "merchant_id"], "left")
     )
     mean = F.col("customer_amount_mean")
@@ -209,7 +208,7 @@ def build_rule_features(tx: DataFrame, insights: dict) -> DataFrame:
 def build_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the feature library for every valid transaction, write it, read it back."""
     path = os.path.join(run_folder(spark, "build_features"), "features")
-    txs.write_table(build_features(valid_feed(spark, tables_dir)), path)
+    txs.write_table(build_features(shared_valid_feed(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -220,5 +219,5 @@ def build_rule_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed.write_insights(feed.insights(current_feed(spark, tables_dir)), insights_path)
     settings = feed.insight_values(feed.read_insights(spark, insights_path))
     path = os.path.join(out, "features")
-    txs.write_table(build_rule_features(valid_feed(spark, tables_dir), settings), path)
+    txs.write_table(build_rule_features(shared_valid_feed(spark, tables_dir), settings), path)
     return spark.read.parquet(path)
