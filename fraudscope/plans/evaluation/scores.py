@@ -33,6 +33,19 @@ def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_score(current_scores(read_table(spark, tables_dir, "scored_labels")))
 
 
+def shared_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`scored`, de-duplicated once for jobs that read it in several branches.
+
+    Recomputing it after a lost executor gives the same rows: only exact
+    copies tie on (transaction_id, scored_at).
+    """
+    from pyspark import StorageLevel
+
+    rows = scored(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    return rows
+
+
 def history_table(spark: SparkSession, name: str) -> str:
     """A shared, append-only table under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "tables", name)
@@ -212,21 +225,21 @@ def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classification_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute the metrics, append them with a timestamp to the history, return them."""
-    metrics = classification_metrics(scored(spark, tables_dir))
+    metrics = classification_metrics(shared_scored(spark, tables_dir))
     append_history(metrics, history_table(spark, "metric_history"))
     return metrics
 
 
 def degradation_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the alerts and record them in the alert table."""
-    alerts = degradation_alerts(scored(spark, tables_dir), read_table(spark, tables_dir, "model_baselines"))
+    alerts = degradation_alerts(shared_scored(spark, tables_dir), read_table(spark, tables_dir, "model_baselines"))
     append_history(alerts, history_table(spark, "degradation_alerts"))
     return alerts
 
 
 def monitor_model_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One monitoring run: metrics to the history, alerts to the alert table, full report back."""
-    s = scored(spark, tables_dir)
+    s = shared_scored(spark, tables_dir)
     report = monitor_model_quality(s, read_table(spark, tables_dir, "model_baselines"))
     append_history(classification_metrics(s), history_table(spark, "metric_history"))
     append_history(report.where(F.col("alert")), history_table(spark, "monitoring_alerts"))
@@ -234,4 +247,4 @@ def monitor_model_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def champion_challenger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return champion_challenger(scored(spark, tables_dir))
+    return champion_challenger(shared_scored(spark, tables_dir))

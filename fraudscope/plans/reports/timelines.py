@@ -52,7 +52,10 @@ def gap_histogram_by_class(tx: DataFrame, below: float = 48.0, bins: int = 48) -
 
 
 def trailing_day_activity(tx: DataFrame) -> DataFrame:
-    """Rows with the trailing 24-hour count and amount sum, and hours since the previous row."""
+    """Rows with the trailing 24-hour count and amount sum, and hours since the previous row.
+
+    Both come from one timeline: one shuffle on (customer, time bucket).
+    """
     base = _on_timeline(tx).select("transaction_id", "customer_id", "timestamp", "amount", "is_fraud")
     tl = Timeline.build(base, lookback=24 * MICROS_PER_HOUR)
     rows = tl.rows.withColumns(
@@ -60,7 +63,6 @@ def trailing_day_activity(tx: DataFrame) -> DataFrame:
             "tx_count_24h": velocity.trailing_count(tl, 24),
             "amount_sum_24h": F.sum("amount").over(tl.frame(-24 * MICROS_PER_HOUR + 1, -1)),
             "_peer_sum": F.sum("amount").over(tl.peers.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_prev_in": F.lag("_us").over(tl.seq),
         }
     )
     # The 24-hour sum skips NULL amounts and is NULL only when every amount in the frame is.
@@ -70,7 +72,10 @@ def trailing_day_activity(tx: DataFrame) -> DataFrame:
             F.coalesce("amount_sum_24h", F.lit(0.0)) + F.coalesce("_peer_sum", F.lit(0.0))
         ),
     )
-    return tl.home(rows).drop("_peer_sum", "_prev_in", "_bucket")
+    prev = with_previous(Timeline(rows, tl.key, tl.tie), [])
+    return prev.withColumn("hours_since_last", (F.col("_us") - F.col("prev__us")) / F.lit(3.6e9)).drop(
+        "_peer_sum", "_bucket", "_us", "prev__us"
+    )
 
 
 def fraud_by_velocity(tx: DataFrame, limit: int = 20) -> DataFrame:
@@ -83,9 +88,7 @@ def fraud_by_velocity(tx: DataFrame, limit: int = 20) -> DataFrame:
 
 def correlation_features(tx: DataFrame) -> DataFrame:
     """The six correlation features per row, rows missing any of them dropped."""
-    activity = trailing_day_activity(tx)
-    gaps = hours_since_previous(tx).select("transaction_id", "hours_since_last")
-    rows = activity.join(gaps, "transaction_id").select(
+    rows = trailing_day_activity(tx).select(
         F.col("amount"),
         hour_of_day().cast("double").alias("hour"),
         F.col("tx_count_24h").cast("double").alias("tx_count_24h"),
