@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from fraudscope.functions import calendar as cal
 from fraudscope.functions.calendar import MICROS_PER_HOUR
-from fraudscope.operators import profiles as prof
 from fraudscope.operators import velocity
 from fraudscope.operators.timeline import Timeline, seconds_between, with_previous
 from fraudscope.plans.common import current_feed, shared_valid_feed
@@ -84,6 +83,30 @@ RULE_FEATURES = [
 
 KEY_COLUMNS = ["transaction_id", "customer_id", "merchant_id", "timestamp", "amount", "is_fraud"]
 
+# Features selected when no model supplies its own list, most important first.
+DEFAULT_SELECTED = [
+    "transaction_hour",
+    "is_late_night",
+    "seconds_since_last_transaction",
+    "tx_count_1h",
+    "tx_count_24h",
+    "amount_vs_personal_avg",
+    "amount_zscore",
+    "velocity_acceleration",
+    "merchant_fraud_rate",
+    "is_high_risk_merchant",
+    "customer_merchant_frequency",
+    "is_first_merchant_transaction",
+    "late_night_high_amount",
+    "high_velocity_high_amount",
+]
+
+
+def select_features(features: DataFrame, names: list[str] | None = None, n: int = 50) -> DataFrame:
+    """The id plus the first ``n`` of ``names`` (a model's own order) or of the default list."""
+    chosen = (names or DEFAULT_SELECTED)[:n]
+    return features.select("transaction_id", *chosen)
+
 
 def fit_library_profiles(tx: DataFrame) -> dict[str, DataFrame]:
     """Profiles of the given rows in the form :func:`build_features` joins."""

@@ -24,6 +24,7 @@ from fraudscope.functions.calendar import (
     round_half_even,
     rounded_ratio,
 )
+from fraudscope.functions.binning import bin_right_closed
 from fraudscope.operators.ranking import global_row_number
 from fraudscope.plans.common import current_feed, raw_feed
 
@@ -172,12 +173,8 @@ def repeat_customers(tx: DataFrame) -> DataFrame:
 def fraud_by_amount_band(tx: DataFrame) -> DataFrame:
     """Rows and fraud rate per right-closed amount band; empty bands stay."""
     spark = tx.sparkSession
-    band = F.lit(None).cast("int")
-    for order, (_, lo, hi) in reversed(list(enumerate(AMOUNT_BANDS, start=1))):
-        inside = F.col("amount") > lo
-        if hi is not None:
-            inside = inside & (F.col("amount") <= hi)
-        band = F.when(inside, F.lit(order)).otherwise(band)
+    edges = [lo for _, lo, _ in AMOUNT_BANDS] + [float("inf")]
+    band = bin_right_closed(F.col("amount"), edges, list(range(1, len(AMOUNT_BANDS) + 1))).cast("int")
     per_band = (
         tx.select(band.alias("band_order"), "is_fraud")
         .where(F.col("band_order").isNotNull())
@@ -254,9 +251,8 @@ def _merchant_rates(tx: DataFrame) -> DataFrame:
 def merchant_risk_tiers(tx: DataFrame) -> DataFrame:
     """Merchants and their share in five right-closed fraud-rate tiers."""
     spark = tx.sparkSession
-    tier = F.lit(None).cast("int")
-    for order, (_, lo, hi) in reversed(list(enumerate(RISK_TIERS, start=1))):
-        tier = F.when((F.col("fraud_rate") > lo) & (F.col("fraud_rate") <= hi), F.lit(order)).otherwise(tier)
+    edges = [lo for _, lo, _ in RISK_TIERS] + [RISK_TIERS[-1][2]]
+    tier = bin_right_closed(F.col("fraud_rate"), edges, list(range(1, len(RISK_TIERS) + 1))).cast("int")
     per_tier = (
         _merchant_rates(tx)
         .select(tier.alias("tier_order"))

@@ -40,6 +40,16 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
 
 
+def coerce_timestamp(df: DataFrame, column: str = "timestamp") -> DataFrame:
+    """Parse the time column unless it already is a timestamp (text is read in the session zone)."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.TimestampType):
+        return df
+    if isinstance(kind, T.TimestampNTZType):
+        return df.withColumn(column, F.col(column).cast("timestamp"))
+    return df.withColumn(column, F.col(column).try_cast("timestamp"))
+
+
 def nan_to_null(column: str) -> Column:
     """A double column with NaN turned into NULL."""
     return F.nanvl(F.col(column), F.lit(None).cast("double")).alias(column)

@@ -148,3 +148,22 @@ def test_feature_library_agrees_with_single_features(spark, sf_tiny):
     gaps = behaviour.seconds_since_last(tx).withColumnRenamed("seconds_since_last_transaction", "gap")
     diff = renamed.join(gaps, "transaction_id").where(F.abs(F.col("seconds_since_last_transaction") - F.col("gap")) > 1e-9)
     assert diff.count() == 0
+
+
+def test_bins_are_right_closed(spark):
+    from fraudscope.functions.binning import bin_right_closed
+
+    df = spark.createDataFrame([(0.0,), (100.0,), (100.01,), (500.0,), (20000.0,), (-1.0,)], "amount double")
+    got = [r[0] for r in df.select(bin_right_closed(F.col("amount"), [0, 100, 500, float("inf")], ["a", "b", "c"])).collect()]
+    assert got == [None, "a", "b", "b", "c", None]
+
+
+def test_coerce_timestamp_and_selection(spark):
+    from fraudscope.sources.transactions import coerce_timestamp
+
+    df = spark.createDataFrame([("2024-01-01 06:59:00",), ("nonsense",)], "timestamp string")
+    out = coerce_timestamp(df)
+    assert str(out.schema["timestamp"].dataType) == "TimestampType()"
+    assert out.collect()[1][0] is None
+    feats = library.build_features(timeline_table(spark))
+    assert library.select_features(feats, n=3).columns == ["transaction_id", "transaction_hour", "is_late_night", "seconds_since_last_transaction"]
