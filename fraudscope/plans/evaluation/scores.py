@@ -196,6 +196,31 @@ def champion_challenger(s: DataFrame, champion: str = CHAMPION, challenger: str
     return share.unionByName(side).withColumn("difference", F.col("challenger") - F.col("champion"))
 
 
+def score_calibration(s: DataFrame, bins: int = 10) -> DataFrame:
+    """Mean blended score against observed fraud rate in equal-width score bins, per version.
+
+    A calibrated ensemble has both close in every bin.  All bins appear for
+    each version with labelled rows; empty bins have count 0.
+    """
+    lab = labelled(s)
+    bin_of = (F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)) + 1).cast("int")
+    per_bin = lab.groupBy("model_version", bin_of.alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("fraud_rate")
+    )
+    grid = lab.select("model_version").distinct().select(
+        "model_version", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
+    )
+    return grid.join(per_bin, ["model_version", "bin"], "left").select(
+        "model_version",
+        "bin",
+        ((F.col("bin") - 1) / F.lit(float(bins))).alias("bin_low"),
+        (F.col("bin") / F.lit(float(bins))).alias("bin_high"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        "mean_score",
+        "fraud_rate",
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -248,3 +273,7 @@ def monitor_model_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def champion_challenger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return champion_challenger(shared_scored(spark, tables_dir))
+
+
+def score_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return score_calibration(scored(spark, tables_dir))
