@@ -74,3 +74,25 @@ def test_approx_distinct_customers(spark, sf_small):
     within = [abs(r["unique_customers_approx"] - r["exact"]) <= 0.05 * r["exact"] for r in rows]
     assert sum(within) >= 0.95 * len(rows)
     assert all(r["unique_customers_approx"] <= r["tx_count"] for r in rows)
+
+
+def test_population_stability_matches_brute_force(spark):
+    import math
+
+    from fraudscope.plans.evaluation.drift import population_stability
+
+    rng = np.random.default_rng(3)
+    base = rng.normal(0, 1, 400)
+    cur = rng.normal(0.5, 1.2, 300)
+    rows = [("f", "baseline", float(v)) for v in base] + [("f", "current", float(v)) for v in cur]
+    got = population_stability(spark.createDataFrame(rows, "feature string, period string, value double"), ["f"]).first()
+    edges = sorted(set(np.quantile(base, [i / 10 for i in range(1, 10)], method="linear")))
+    def shares(vals):
+        counts = [0] * (len(edges) + 1)
+        for v in vals:
+            counts[sum(v > e for e in edges)] += 1
+        return [max(c / len(vals), 0.0001) for c in counts]
+    b, c = shares(base), shares(cur)
+    expected = sum((ci - bi) * math.log(ci / bi) for bi, ci in zip(b, c))
+    assert got["psi"] == pytest.approx(expected)
+    assert got["drift_detected"] == (expected > 0.2)
