@@ -2,7 +2,8 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer, so a
 hot customer (or the whole table, for an overall quantile) would sit in one
-task.  This operator ranks values with a distributed sort instead: rows are
+task.  Groups small enough to buffer still use it; the rest are ranked with
+a distributed sort instead: rows are
 range-partitioned on (group, value), numbered inside each sorted partition,
 and a small table of per-partition counts turns local numbers into ranks
 within the group.  Only the two rows around each requested rank are then
@@ -20,20 +21,47 @@ from pyspark.sql import functions as F
 from fraudscope.operators.ranking import sorted_positions
 
 
+# Groups up to this many values are buffered by Spark's own percentile aggregate.
+BUFFER_LIMIT = 100_000
+
+
 def exact_percentiles(
     df: DataFrame,
     value: str,
     quantiles: Mapping[str, float],
     by: Sequence[str] = (),
+    buffer_limit: int = BUFFER_LIMIT,
 ) -> DataFrame:
     """One row per group in ``by`` holding a column per entry of ``quantiles``.
 
     NULL values are ignored; groups without values are absent.  With no
-    ``by`` the result is one row (or none for an empty input).
+    ``by`` the result is one row (or none for an empty input).  Groups of
+    at most ``buffer_limit`` values use the ``percentile`` aggregate, whose
+    buffer is then bounded; larger groups are ranked by a distributed sort.
     """
     by = list(by)
-    names = list(quantiles)
     values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if not by:
+        return _ranked_percentiles(values, quantiles, by)
+    sizes = values.groupBy(*by).agg(F.count("*").alias("_n"))
+    hot = sizes.where(F.col("_n") > buffer_limit).select(*by)
+    names = list(quantiles)
+    buffered = values.groupBy(*by).agg(F.percentile("_v", [float(q) for q in quantiles.values()]).alias("_p"))
+    buffered = buffered.select(*by, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    if hot.limit(1).count() == 0:
+        return buffered
+    # At most rows / buffer_limit hot groups exist, so their keys are a small broadcast.
+    hot_keys = F.broadcast(hot)
+    small = values.join(hot_keys, by, "left_anti")
+    large = values.join(hot_keys, by, "left_semi")
+    small_out = small.groupBy(*by).agg(F.percentile("_v", [float(q) for q in quantiles.values()]).alias("_p"))
+    small_out = small_out.select(*by, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    return small_out.unionByName(_ranked_percentiles(large, quantiles, by))
+
+
+def _ranked_percentiles(values: DataFrame, quantiles: Mapping[str, float], by: list[str]) -> DataFrame:
+    """Percentiles of ``_v`` by a distributed sort and per-partition offsets."""
+    names = list(quantiles)
     ranked = sorted_positions(values, [*by, "_v"])
 
     chunks = ranked.groupBy(*by, "_pid").agg(

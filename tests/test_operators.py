@@ -20,11 +20,12 @@ def test_exact_percentiles_match_numpy(spark):
     rows.append(("hot", None))
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     qs = {"p10": 0.1, "p50": 0.5, "p99": 0.99}
-    got = {r["g"]: r for r in exact_percentiles(df, "v", qs, by=["g"]).collect()}
-    for g in ["hot", "one", "two", "ties"]:
-        vals = np.array([v for k, v in rows if k == g and v is not None])
-        for name, q in qs.items():
-            assert got[g][name] == pytest.approx(np.quantile(vals, q, method="linear"))
+    for limit in [100_000, 40]:
+        got = {r["g"]: r for r in exact_percentiles(df, "v", qs, by=["g"], buffer_limit=limit).collect()}
+        for g in ["hot", "one", "two", "ties"]:
+            vals = np.array([v for k, v in rows if k == g and v is not None])
+            for name, q in qs.items():
+                assert got[g][name] == pytest.approx(np.quantile(vals, q, method="linear"))
     overall = exact_percentiles(df, "v", {"m": 0.5}).first()["m"]
     assert overall == pytest.approx(np.quantile([v for _, v in rows if v is not None], 0.5))
 
