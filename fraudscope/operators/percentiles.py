@@ -38,10 +38,12 @@ def exact_percentiles(
     ``by`` the result is one row (or none for an empty input).  Groups of
     at most ``buffer_limit`` values use the ``percentile`` aggregate, whose
     buffer is then bounded; larger groups are ranked by a distributed sort.
+    Pass ``buffer_limit=0`` when every group is as large as the table (one
+    group per column or per label), which skips the size check.
     """
     by = list(by)
     values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if not by:
+    if not by or buffer_limit <= 0:
         return _ranked_percentiles(values, quantiles, by)
     sizes = values.groupBy(*by).agg(F.count("*").alias("_n"))
     hot = sizes.where(F.col("_n") > buffer_limit).select(*by)

@@ -82,7 +82,8 @@ def trimmed_amount_density(tx: DataFrame, q: float = 0.95, grid: int = 200) -> D
 def amount_box_stats(tx: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier counts of amount per fraud label."""
     values = tx.where(F.col("is_fraud").isNotNull() & F.col("amount").isNotNull()).select("is_fraud", "amount")
-    quart = exact_percentiles(values, "amount", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["is_fraud"])
+    # Two label groups, each a large share of the table: rank them directly.
+    quart = exact_percentiles(values, "amount", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["is_fraud"], buffer_limit=0)
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {
             "_fence_lo": F.col("q1") - F.lit(whisker) * F.col("iqr"),
@@ -122,7 +123,8 @@ def describe_columns(tx: DataFrame, columns: list[str] = DESCRIBED_COLUMNS) -> D
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_percentiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["column_name"])
+    # One group per column, each as large as the table: rank them directly.
+    quartiles = exact_percentiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["column_name"], buffer_limit=0)
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
     return (
         F.broadcast(names)
