@@ -50,8 +50,12 @@ def shared_valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept copy can be recomputed after a lost executor with the same result,
     because only exact copies tie on (transaction_id, ingested_at).
     """
+    return _kept(valid_feed(spark, tables_dir).select(*FEATURE_INPUT))
+
+
+def _kept(rows: DataFrame) -> DataFrame:
     from pyspark import StorageLevel
 
-    rows = valid_feed(spark, tables_dir).select(*FEATURE_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     rows.count()
     return rows
