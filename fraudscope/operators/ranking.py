@@ -21,7 +21,9 @@ from fraudscope.session import checkpoint_root
 
 
 def partition_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle partition count (the default when it is not a number)."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
 
 
 def sorted_positions(df: DataFrame, order: list[Column | str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudscope.operators import profiles
+from fraudscope.operators.ranking import partition_count
 from fraudscope.plans.common import current_feed, raw_feed
 from fraudscope.plans.reports import summaries
 from fraudscope.session import run_folder
@@ -81,7 +82,7 @@ def ingest_transactions(raw: DataFrame, table: str, quarantine_path: str) -> Dat
     valid, quarantine = validate_feed(raw)
     # Range-partitioning on (date, id) keeps every writer on one or two dates,
     # so each date gets few files without sending a whole day to one task.
-    spread = valid.repartitionByRange(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), "event_date", "transaction_id")
+    spread = valid.repartitionByRange(partition_count(valid), "event_date", "transaction_id")
     txs.write_table(spread, table, partition_by=["event_date"])
     txs.write_table(quarantine, quarantine_path)
     spark = raw.sparkSession
