@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fraudscope.session import table_path
+from fraudscope.session import run_folder, table_path
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,3 +17,16 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def text_key(text: Column) -> Column:
+    """128 bits that stand for a text; a null is the empty text."""
+    text = F.coalesce(text, F.lit(""))
+    return F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"))
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows read back from a table in the shared folder, so that they are computed once."""
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
