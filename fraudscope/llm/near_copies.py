@@ -4,15 +4,15 @@ A text is the set of its runs of five words, each weighted by how often it
 occurs in the text and how rare it is in the corpus.  Improved consistent
 weighted sampling (Ioffe, 2010) draws a shingle such that two texts draw the
 same one with a probability equal to their weighted Jaccard similarity.  Two
-draws form a band, and texts that share a band are compared exactly.
+draws form a band, and texts that share two bands are compared exactly.
 
 Document frequencies come from a sketch of fixed size.  It never counts too
 few, and the excess stays the same share of the corpus at every size.
 
-Texts of a bucket are not compared in all pairs.  Each is compared with one
-other text of its buckets, and groups grow from the links found.  Then texts
-that share a bucket but not a group are compared with further ones, until a
-round finds no new link.
+Texts of a bucket are not compared in all pairs.  Each is compared with the
+least of its buckets, and groups grow from the links found.  Then texts that
+share a bucket but not a group are compared with further ones, until a round
+finds no new link.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ from fraudscope.llm.words import RunHasher, mix, texts_of, word_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 10
-DRAWS_PER_BAND = 2  # texts at the similarity limit share a band with probability 0.99996
+DRAWS_PER_BAND = 2
+SHARED_BANDS = 2  # texts at the similarity limit share so many with probability 0.9993, closer ones nearly always
+DRAWN = 6  # texts of each bucket that the others are compared with in a round
 SKETCH_BITS = 18
 SMOOTHING = 100
 
@@ -146,38 +148,50 @@ def _similarity(a: Column, b: Column, idf: Broadcast) -> Column:
 
 def _linked(pairs: DataFrame, texts: DataFrame, idf: Broadcast) -> DataFrame:
     """The pairs (``a``, ``b``) of text keys whose texts are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    found = written(texts.join(needed, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
-    both = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.where(_similarity(F.col("text_a"), F.col("text_b"), idf) >= SIMILARITY).select("a", "b")
 
 
+def _promising(pairs: DataFrame, bands: DataFrame) -> DataFrame:
+    """The pairs that share at least ``SHARED_BANDS`` bands in all."""
+    both = pairs.join(bands.toDF("a", "bands_a"), "a").join(bands.toDF("b", "bands_b"), "b")
+    same = F.size(F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), lambda equal: equal))
+    return both.where(same >= SHARED_BANDS).select("a", "b")
+
+
 def group_texts(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate texts: ``node`` and ``component`` text keys, for texts with a near copy."""
     idf = docs.sparkSession.sparkContext.broadcast(rarity(docs))
     texts = docs.select(text_key(F.col("text")).alias("key"), "text")
-    bands = texts.select("key", F.posexplode(band_hashes(F.col("text"), idf)).alias("band", "value")).distinct()
-    sizes = bands.groupBy("band", "value").agg(F.count("*").alias("n"), F.min("key").alias("least")).where("n > 1")
-    shared = written(bands.join(sizes, ["band", "value"]).select("band", "value", "key", "least"), "bands")
-    pairs = shared.groupBy(F.col("key").alias("a")).agg(F.min("least").alias("b")).where("a != b")
-    links = written(_linked(pairs, texts, idf), "links")
-    tried, number = written(pairs, "tried"), 0
+    bands = texts.select("key", band_hashes(F.col("text"), idf).alias("bands")).where("bands is not null")
+    bands = written(bands.groupBy("key").agg(F.first("bands").alias("bands")), "bands")
+    buckets = bands.select("key", F.posexplode("bands").alias("band", "value"))
+    sizes = buckets.groupBy("band", "value").agg(F.count("*").alias("n"), F.min("key").alias("least")).where("n > 1")
+    shared = written(buckets.join(sizes.drop("n"), ["band", "value"]), "buckets")
+    candidates = shared.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_BANDS).select("key")
+    bands = written(bands.join(candidates, "key", "left_semi"), "bands")
+    texts = written(texts.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
+    pairs = shared.where("key != least").select(F.col("key").alias("a"), F.col("least").alias("b")).distinct()
+    tried = written(_promising(pairs, bands), "pairs")
+    links, number = written(_linked(tried, texts, idf), "links"), 0
     while True:
         groups = written(connected_components(links), "groups")
         number += 1
         named = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
             "band", "value", "key", F.coalesce("component", "key").alias("group")
         )
-        # Another text of the bucket is drawn by hash in each round, to compare the other groups with.
-        order = F.xxhash64("key", "band", F.lit(number))
-        drawn = named.groupBy("band", "value").agg(F.min_by(F.struct("key", "group"), order).alias("other"))
-        pairs = named.join(drawn, ["band", "value"]).where("group != other.group")
+        # Each round draws further texts of the bucket by hash, to compare the other groups with.
+        member, seeds = F.struct("key", "group"), [F.lit(number * DRAWN + i) for i in range(DRAWN)]
+        others = F.array(*[F.min_by(member, F.xxhash64("key", "band", seed)) for seed in seeds])
+        drawn = named.groupBy("band", "value").agg(F.array_distinct(others).alias("others"))
+        met = named.join(drawn, ["band", "value"]).select("key", "group", F.explode("others").alias("other"))
+        pairs = met.where("group != other.group")
         pairs = pairs.select(F.greatest("key", "other.key").alias("a"), F.least("key", "other.key").alias("b")).distinct()
-        pairs = written(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        new = written(_linked(pairs, texts, idf), "links")
-        if new.isEmpty():
+        pairs = written(_promising(pairs.join(tried, ["a", "b"], "left_anti"), bands), "pairs")
+        new = None if pairs.isEmpty() else written(_linked(pairs, texts, idf), "links")
+        if new is None or new.isEmpty():
             return groups
-        links, tried = links.union(new), tried.union(pairs)
+        links, tried = groups.toDF("a", "b").union(new), tried.union(pairs)
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
