@@ -44,6 +44,7 @@ class Timeline:
     rows: DataFrame
     key: str
     tie: str
+    base: DataFrame | None = None  # the same rows before columns were added to them
 
     @classmethod
     def build(
@@ -73,10 +74,6 @@ class Timeline:
         """The customer's rows in time order, ties by id."""
         return Window.partitionBy(self.key, "_bucket").orderBy("_us", self.tie)
 
-    def frame(self, start: int, end: int) -> WindowSpec:
-        """Rows whose time lies in ``[t + start, t + end]`` (microseconds)."""
-        return Window.partitionBy(self.key, "_bucket").orderBy("_us").rangeBetween(start, end)
-
     @property
     def peers(self) -> WindowSpec:
         """Rows at the same instant, by id (same partitioning, no new shuffle)."""
@@ -104,7 +101,8 @@ def with_previous(
     rows = timeline.rows.withColumns({f"_lag{c}": F.lag(c).over(seq) for c in cols})
     # One row per (key, bucket): its last home row, from map-side partial aggregation.
     lasts = (
-        timeline.rows.where(F.col("_home"))
+        (timeline.rows if timeline.base is None else timeline.base)
+        .where(F.col("_home"))
         .groupBy(key, "_bucket")
         .agg(F.max_by(F.struct(*cols), F.struct("_us", timeline.tie)).alias("_last"))
     )

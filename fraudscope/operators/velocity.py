@@ -9,49 +9,104 @@ Three different look-back frames are in use and are kept apart:
 * ``prior``    -- ``[t - w, t]`` before the row: earlier ties and rows at
   exactly ``t - w`` count, the row and later ties do not.
 
-All are range frames over integer microseconds on a :class:`Timeline`, plus a
-running count among rows at the same instant where ties matter.
+The part before the row's instant is a running total.  A row adds its value
+when it arrives and takes it back when it leaves the frame, so the cost per
+row does not depend on how many rows a frame holds.  A merchant counts once:
+its visit leaves when the next one arrives.  Ties are numbered separately.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudscope.functions.calendar import MICROS_PER_HOUR
 from fraudscope.operators.timeline import Timeline
 
 ROLLING_HOURS = (1, 6, 24, 168)
-
-
-def rolling_count(tl: Timeline, hours: int) -> Column:
-    return F.count("*").over(tl.frame(-hours * MICROS_PER_HOUR, -1))
-
-
-def rolling_amount(tl: Timeline, hours: int, amount: str = "amount") -> Column:
-    return F.coalesce(F.sum(amount).over(tl.frame(-hours * MICROS_PER_HOUR, -1)), F.lit(0.0))
-
-
-def rolling_unique(tl: Timeline, hours: int, column: str = "merchant_id") -> Column:
-    # Spark has no distinct count over a window frame; the set of the frame's values does it.
-    return F.size(F.collect_set(column).over(tl.frame(-hours * MICROS_PER_HOUR, -1))).cast("bigint")
-
-
-def _peer_rank(tl: Timeline) -> Column:
-    return F.row_number().over(tl.peers)
-
-
-def trailing_count(tl: Timeline, hours: int = 24) -> Column:
-    earlier = F.count("*").over(tl.frame(-hours * MICROS_PER_HOUR + 1, -1))
-    return earlier + _peer_rank(tl)
-
-
-def trailing_amount(tl: Timeline, hours: int = 24, amount: str = "amount") -> Column:
-    earlier = F.coalesce(F.sum(amount).over(tl.frame(-hours * MICROS_PER_HOUR + 1, -1)), F.lit(0.0))
-    up_to_row = F.sum(amount).over(tl.peers.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return earlier + up_to_row
-
-
-def prior_count(tl: Timeline, hours: int = 24) -> Column:
-    earlier = F.count("*").over(tl.frame(-hours * MICROS_PER_HOUR, -1))
-    return earlier + _peer_rank(tl) - 1
+# Amounts are added and taken back exactly, which doubles would not allow.
+EXACT_AMOUNT = "decimal(28,8)"
+
+
+@dataclass(frozen=True)
+class Total:
+    """A total over the rows of the last ``hours`` before the row's instant.
+
+    ``of`` is ``count`` (rows, or rows with a ``column``), ``sum`` (of
+    ``column``) or ``distinct`` (values of ``column``).  ``with_start`` tells whether rows exactly ``hours`` back count.
+    """
+
+    of: str
+    hours: int
+    column: str = ""
+    with_start: bool = True
+
+
+def with_totals(tl: Timeline, totals: dict[str, Total]) -> Timeline:
+    """The timeline with one more column for each total."""
+    rows = tl.rows.repartition(tl.key, "_bucket")
+    columns = rows.columns
+    following = {t.column: f"_next_{t.column}" for t in totals.values() if t.of == "distinct"}
+    for column, name in following.items():
+        visits = Window.partitionBy(tl.key, "_bucket", column).orderBy("_us")
+        rows = rows.withColumn(name, F.lead("_us").over(visits))
+
+    def value(t: Total):
+        if t.of == "sum":
+            return F.coalesce(F.col(t.column).try_cast(EXACT_AMOUNT), F.lit(0).cast(EXACT_AMOUNT))
+        return (F.col(t.column).isNotNull() if t.column else F.lit(True)).cast("bigint")
+
+    def event(at, sign: int, changing: set[str], row):
+        changes = [
+            (value(t) * sign if name in changing else F.lit(None)).cast(EXACT_AMOUNT if t.of == "sum" else "bigint").alias(name)
+            for name, t in totals.items()
+        ]
+        return F.struct(at.cast("bigint").alias("_at"), *changes, row.alias("_row"))
+
+    row = F.struct(*columns)
+    nothing = F.when(F.lit(False), row)
+    events = [event(F.col("_us"), 1, set(totals), row)]
+    leaving: dict[tuple, set[str]] = {}
+    for name, t in totals.items():
+        leaving.setdefault((t.hours, t.with_start, t.of == "distinct" and t.column), set()).add(name)
+    for (hours, with_start, distinct), names in leaving.items():
+        end = F.col("_us") + hours * MICROS_PER_HOUR - (0 if with_start else 1)
+        events.append(event(F.least(end, F.col(following[distinct])) if distinct else end, -1, names, nothing))
+    moved = rows.select(tl.key, "_bucket", F.explode(F.array(*events)).alias("_e")).select(tl.key, "_bucket", "_e.*")
+    earlier = Window.partitionBy(tl.key, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    sums = {
+        name: F.coalesce(F.sum(name).over(earlier), F.lit(0)).cast("double" if t.of == "sum" else "bigint")
+        for name, t in totals.items()
+    }
+    summed = moved.select("_row", *[c.alias(name) for name, c in sums.items()]).where("_row is not null")
+    return with_rows(tl, summed.select("_row.*", *totals))
+
+
+def with_rows(tl: Timeline, rows: DataFrame) -> Timeline:
+    """The timeline with columns added to its rows."""
+    return Timeline(rows, tl.key, tl.tie, tl.rows if tl.base is None else tl.base)
+
+
+def with_rolling(tl: Timeline, hours: tuple[int, ...] = ROLLING_HOURS) -> Timeline:
+    """Adds ``tx_count_{w}h``, ``tx_amount_sum_{w}h`` and ``unique_merchants_{w}h`` over ``[t - w, t)``."""
+    totals = {f"tx_count_{w}h": Total("count", w) for w in hours}
+    totals |= {f"tx_amount_sum_{w}h": Total("sum", w, "amount") for w in hours}
+    totals |= {f"unique_merchants_{w}h": Total("distinct", w, "merchant_id") for w in hours}
+    return with_totals(tl, totals)
+
+
+def with_trailing(tl: Timeline, hours: int = 24) -> Timeline:
+    """Adds ``tx_count_{w}h`` and ``amount_sum_{w}h`` over ``(t - w, t]`` up to the row."""
+    count, amount = f"tx_count_{hours}h", f"amount_sum_{hours}h"
+    tl = with_totals(tl, {count: Total("count", hours, "", False), amount: Total("sum", hours, "amount", False)})
+    up_to_row = F.sum("amount").over(tl.peers.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = {count: F.col(count) + F.row_number().over(tl.peers), amount: F.col(amount) + up_to_row}
+    return with_rows(tl, tl.rows.withColumns(totals))
+
+
+def with_prior(tl: Timeline, name: str, hours: int = 24) -> Timeline:
+    """Adds the number of rows in ``[t - w, t]`` before the row."""
+    tl = with_totals(tl, {name: Total("count", hours)})
+    return with_rows(tl, tl.rows.withColumn(name, F.col(name) + F.row_number().over(tl.peers) - 1))

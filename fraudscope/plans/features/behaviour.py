@@ -64,14 +64,8 @@ def rolling_velocity(tx: DataFrame, hours: tuple[int, ...] = velocity.ROLLING_HO
         tx.select("transaction_id", "customer_id", "merchant_id", "timestamp", "amount"),
         lookback=max(hours) * MICROS_PER_HOUR,
     )
-    cols = {}
-    for w in hours:
-        cols[f"tx_count_{w}h"] = velocity.rolling_count(tl, w)
-    for w in hours:
-        cols[f"tx_amount_sum_{w}h"] = velocity.rolling_amount(tl, w)
-    for w in hours:
-        cols[f"unique_merchants_{w}h"] = velocity.rolling_unique(tl, w)
-    out = tl.home(tl.rows.withColumns(cols)).select("transaction_id", *cols)
+    names = [f"{total}_{w}h" for total in ("tx_count", "tx_amount_sum", "unique_merchants") for w in hours]
+    out = tl.home(velocity.with_rolling(tl, hours).rows).select("transaction_id", *names)
     if 1 in hours and 6 in hours:
         out = out.withColumn("velocity_acceleration", F.col("tx_count_1h") / (F.col("tx_count_6h") + 1))
     return out
@@ -80,19 +74,14 @@ def rolling_velocity(tx: DataFrame, hours: tuple[int, ...] = velocity.ROLLING_HO
 def trailing_activity(tx: DataFrame, hours: int = 24) -> DataFrame:
     """Count and amount over ``(t - 24h, t]`` up to and including the row."""
     tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp", "amount"), lookback=hours * MICROS_PER_HOUR)
-    rows = tl.rows.withColumns(
-        {
-            f"tx_count_{hours}h": velocity.trailing_count(tl, hours),
-            f"amount_sum_{hours}h": velocity.trailing_amount(tl, hours),
-        }
-    )
+    rows = velocity.with_trailing(tl, hours).rows
     return tl.home(rows).select("transaction_id", f"tx_count_{hours}h", f"amount_sum_{hours}h")
 
 
 def prior_count_24h(tx: DataFrame, above: int = 10, hours: int = 24) -> DataFrame:
     """Earlier rows in ``[t - 24h, t]`` and the high-velocity flag."""
     tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp"), lookback=hours * MICROS_PER_HOUR)
-    rows = tl.rows.withColumn("txn_count_24h", velocity.prior_count(tl, hours))
+    rows = velocity.with_prior(tl, "txn_count_24h", hours).rows
     return tl.home(rows).select(
         "transaction_id", "txn_count_24h", (F.col("txn_count_24h") > above).cast("int").alias("high_velocity")
     )
@@ -160,7 +149,7 @@ def interaction_flags(tx: DataFrame, velocity_above: int = 3) -> DataFrame:
     means = base.groupBy("customer_id").agg(F.avg("amount").alias("_mean"))
     pairs = profiles.customer_merchant_counts(base)
     tl = Timeline.build(base, lookback=MICROS_PER_HOUR)
-    counts = tl.home(tl.rows.withColumn("_count_1h", velocity.rolling_count(tl, 1))).select(
+    counts = tl.home(velocity.with_totals(tl, {"_count_1h": velocity.Total("count", 1)}).rows).select(
         "transaction_id", "customer_id", "merchant_id", "timestamp", "amount", "_count_1h"
     )
     joined = counts.join(means, "customer_id", "left").join(pairs, ["customer_id", "merchant_id"], "left")

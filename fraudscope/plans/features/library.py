@@ -132,12 +132,7 @@ def build_features(
     base = tx.select(*KEY_COLUMNS, "merchant_category", *keep, *extra)
     hours = velocity.ROLLING_HOURS
     tl = Timeline.build(base, lookback=max(hours) * MICROS_PER_HOUR, tie=tie)
-    windows = {}
-    for w in hours:
-        windows[f"tx_count_{w}h"] = velocity.rolling_count(tl, w)
-        windows[f"tx_amount_sum_{w}h"] = velocity.rolling_amount(tl, w)
-        windows[f"unique_merchants_{w}h"] = velocity.rolling_unique(tl, w)
-    tl = Timeline(tl.rows.withColumns(windows), tl.key, tl.tie)
+    tl = velocity.with_rolling(tl, hours)
     # The customer profile rides on the per-bucket table of the timeline join.
     rows = with_previous(tl, [], per_key=profiles["customer"])
 
@@ -181,7 +176,7 @@ def build_rule_features(tx: DataFrame, insights: dict) -> DataFrame:
     """The 14 rule features, thresholds taken from the insights document."""
     base = tx.select(*KEY_COLUMNS, "latitude", "longitude")
     tl = Timeline.build(base, lookback=24 * MICROS_PER_HOUR)
-    tl = Timeline(tl.rows.withColumn("txn_count_24h", velocity.prior_count(tl, 24)), tl.key, tl.tie)
+    tl = velocity.with_prior(tl, "txn_count_24h", 24)
     rows = with_previous(tl, ["latitude", "longitude"])
     stats = base.groupBy("customer_id").agg(
         F.avg("amount").alias("avg_amount"), F.stddev_samp("amount").alias("std_amount"), F.max("amount").alias("max_amount")

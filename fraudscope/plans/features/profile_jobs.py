@@ -88,7 +88,7 @@ def segment_lift(
     """Fraud rate and lift of the segments the exploration calls risky."""
     base = tx.select("transaction_id", "customer_id", "merchant_id", "timestamp", "amount", "is_fraud")
     tl = Timeline.build(base, lookback=24 * MICROS_PER_HOUR)
-    rows = tl.home(tl.rows.withColumn("_prior", velocity.prior_count(tl, 24)))
+    rows = tl.home(velocity.with_prior(tl, "_prior", 24).rows)
     merchants = base.groupBy("merchant_id").agg(F.count("*").alias("_merchant_rows"))
     pairs = profiles.customer_merchant_counts(base)
     joined = rows.join(merchants, "merchant_id", "left").join(pairs, ["customer_id", "merchant_id"], "left")

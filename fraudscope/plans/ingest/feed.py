@@ -131,7 +131,7 @@ def insight_values(doc: DataFrame) -> dict:
 def eda_insights(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Explore the labelled feed, write raw rows, report tables and insights; read insights back."""
     cur = current_feed(spark, tables_dir)
-    txs.write_table(cur.select(*txs.TRANSACTION_COLUMNS), os.path.join(out, "raw_transactions"))
+    txs.write_table(raw_feed(spark, tables_dir), os.path.join(out, "raw_transactions"))
     reports = {
         "hourly_fraud_stats": summaries.hourly_fraud_stats(cur),
         "daily_fraud_stats": summaries.daily_fraud_stats(cur),

@@ -10,4 +10,4 @@ SELECT transaction_id, customer_id, merchant_id, timestamp, amount, is_fraud, me
        device_id, ip_address, ingested_at, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS event_date
 FROM cur
 WHERE customer_id IS NOT NULL AND merchant_id IS NOT NULL AND timestamp IS NOT NULL
-  AND trim(customer_id) <> '' AND trim(merchant_id) <> '' AND amount IS NOT NULL AND amount > 0
+  AND regexp_matches(customer_id, '\S') AND regexp_matches(merchant_id, '\S') AND amount IS NOT NULL AND amount > 0

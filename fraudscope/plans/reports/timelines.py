@@ -58,21 +58,23 @@ def trailing_day_activity(tx: DataFrame) -> DataFrame:
     """
     base = _on_timeline(tx).select("transaction_id", "customer_id", "timestamp", "amount", "is_fraud")
     tl = Timeline.build(base, lookback=24 * MICROS_PER_HOUR)
-    rows = tl.rows.withColumns(
+    totals = {
+        "tx_count_24h": velocity.Total("count", 24, "", False),
+        "amount_sum_24h": velocity.Total("sum", 24, "amount", False),
+        "_amounts": velocity.Total("count", 24, "amount", False),
+    }
+    tl = velocity.with_totals(tl, totals)
+    peers_so_far = tl.peers.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = tl.rows.withColumn("_peer_sum", F.sum("amount").over(peers_so_far))
+    # The 24-hour sum skips NULL amounts and is NULL only when every amount in the frame is.
+    known = (F.col("_amounts") > 0) | F.col("_peer_sum").isNotNull()
+    rows = rows.withColumns(
         {
-            "tx_count_24h": velocity.trailing_count(tl, 24),
-            "amount_sum_24h": F.sum("amount").over(tl.frame(-24 * MICROS_PER_HOUR + 1, -1)),
-            "_peer_sum": F.sum("amount").over(tl.peers.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "tx_count_24h": F.col("tx_count_24h") + F.row_number().over(tl.peers),
+            "amount_sum_24h": F.when(known, F.col("amount_sum_24h") + F.coalesce("_peer_sum", F.lit(0.0))),
         }
     )
-    # The 24-hour sum skips NULL amounts and is NULL only when every amount in the frame is.
-    rows = rows.withColumn(
-        "amount_sum_24h",
-        F.when(F.col("amount_sum_24h").isNull() & F.col("_peer_sum").isNull(), F.lit(None).cast("double")).otherwise(
-            F.coalesce("amount_sum_24h", F.lit(0.0)) + F.coalesce("_peer_sum", F.lit(0.0))
-        ),
-    )
-    prev = with_previous(Timeline(rows, tl.key, tl.tie), [])
+    prev = with_previous(velocity.with_rows(tl, rows.drop("_amounts")), [])
     return prev.withColumn("hours_since_last", (F.col("_us") - F.col("prev__us")) / F.lit(3.6e9)).drop(
         "_peer_sum", "_bucket", "_us", "prev__us"
     )
@@ -101,7 +103,9 @@ def correlation_features(tx: DataFrame) -> DataFrame:
 
 def _pearson(a: str, b: str):
     # try_divide gives NULL instead of failing when a feature is constant.
-    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+    r = F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+    # Rounding can carry r just past 1, and off 1 for a feature with itself.
+    return F.when(r.isNotNull(), F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(tx: DataFrame) -> DataFrame:

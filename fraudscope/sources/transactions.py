@@ -71,6 +71,11 @@ def current_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def _blank(column: str) -> Column:
+    """Whether a text is empty apart from white space of any kind."""
+    return F.col(column).rlike(r"^\s*$")
+
+
 def valid_condition(nonblank_ids: bool = False) -> Column:
     """The rule a transaction must pass to be featurised or scored."""
     cond = (
@@ -82,7 +87,7 @@ def valid_condition(nonblank_ids: bool = False) -> Column:
         & (F.col("amount") > 0)
     )
     if nonblank_ids:
-        cond = cond & (F.trim("customer_id") != "") & (F.trim("merchant_id") != "")
+        cond = cond & ~_blank("customer_id") & ~_blank("merchant_id")
     return cond
 
 
@@ -90,8 +95,8 @@ def rejection_reasons() -> Column:
     """Why a row fails validation, as an array of reason codes (empty if valid)."""
     return F.array_compact(
         F.array(
-            F.when(F.col("customer_id").isNull() | (F.trim("customer_id") == ""), F.lit("missing_customer_id")),
-            F.when(F.col("merchant_id").isNull() | (F.trim("merchant_id") == ""), F.lit("missing_merchant_id")),
+            F.when(F.col("customer_id").isNull() | _blank("customer_id"), F.lit("missing_customer_id")),
+            F.when(F.col("merchant_id").isNull() | _blank("merchant_id"), F.lit("missing_merchant_id")),
             F.when(F.col("timestamp").isNull(), F.lit("missing_timestamp")),
             F.when(
                 F.col("amount").isNull() | F.isnan("amount") | (F.col("amount") <= 0),

@@ -117,7 +117,8 @@ def test_bucket_width_does_not_change_results(spark, bucket_hours):
     tl = Timeline.build(tx, lookback=24 * MICROS_PER_HOUR, bucket=bucket)
 
     def counts(t):
-        rows = t.home(t.rows.withColumn("n", velocity.rolling_count(t, 24)).withColumn("u", velocity.rolling_unique(t, 24)))
+        totals = {"n": velocity.Total("count", 24), "u": velocity.Total("distinct", 24, "merchant_id")}
+        rows = t.home(velocity.with_totals(t, totals).rows)
         return {r["transaction_id"]: (r["n"], r["u"]) for r in rows.collect()}
 
     assert counts(tl) == counts(ref_tl)
