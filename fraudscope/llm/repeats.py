@@ -107,11 +107,13 @@ def _paths(docs: DataFrame, seen: Broadcast, with_windows: bool) -> DataFrame:
 
 def _repeated_windows(paths: DataFrame) -> DataFrame:
     """For each path with repeated windows, which they are: bit i of ``mask`` for its i-th window."""
-    distinct = written(paths.groupBy("edge", "path").agg(F.count("*").alias("n"), F.first("windows").alias("windows")), "paths")
-    branches = distinct.groupBy("edge").agg((F.count("*") > 1).alias("branching"))
-    known = distinct.join(branches, "edge")
-    whole = known.where("not branching and n > 1").select("edge", "path", F.expr("shiftleft(1L, size(windows)) - 1 as mask"))
-    windows = known.where("branching").select("edge", "path", "n", F.posexplode("windows").alias("i", "window"))
+    distinct = paths.groupBy("edge", "path").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
+    distinct = written(distinct.withColumn("size", F.size("windows")), "paths")
+    branching = distinct.groupBy("edge").count().where("count > 1").select("edge")
+    alone = distinct.select("edge", "path", "n", "size").where("n > 1").join(branching, "edge", "left_anti")
+    whole = alone.select("edge", "path", F.expr("shiftleft(1L, size) - 1 as mask"))
+    branches = distinct.select("edge", "path", "n", "windows").join(branching, "edge")
+    windows = branches.select("edge", "path", "n", F.posexplode("windows").alias("i", "window"))
     repeated = windows.groupBy("edge", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
     bit = F.expr("shiftleft(1L, i)")
     return whole.union(windows.join(repeated, ["edge", "window"]).groupBy("edge", "path").agg(F.bit_or(bit).alias("mask")))
