@@ -27,8 +27,9 @@ from fraudscope.llm.common import read_documents, tokenizer_path
 TRAINING_TEXTS = 3000  # about so many labelled texts are learned from, chosen by a hash of the text
 ROUNDS = 3
 SMOOTHING = 0.01  # pieces added to each count
+LEAST_USE = 2  # longer pieces that no language uses so often are dropped
 UNKNOWN = 1e-7  # probability of a letter outside the vocabulary, in any language
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
@@ -49,19 +50,23 @@ def letter_pieces(path: str) -> list[str]:
 def forward(word: str, model: Model) -> tuple[list[list[float]], list[float]]:
     """Sums over all segmentations of each prefix, per language, and the logarithm taken out of each sum."""
     unknown = (UNKNOWN,) * len(model.languages)
-    sums, logs, pieces = [[1.0] * len(model.languages)], [0.0], model.pieces
+    sums, logs, find, log = [[1.0] * len(model.languages)], [0.0], model.pieces.get, 0.0
     for end in range(1, len(word) + 1):
-        total = [0.0] * len(model.languages)
-        for start in range(max(0, end - model.longest), end):
-            p = pieces.get(word[start:end]) or (unknown if start == end - 1 else None)
+        total = [a * b for a, b in zip(sums[-1], find(word[end - 1]) or unknown)]
+        for start in range(max(0, end - model.longest), end - 1):
+            p = find(word[start:end])
             if p:
-                scale = math.exp(logs[start] - logs[-1])
-                total = [t + a * b * scale for t, a, b in zip(total, sums[start], p)]
+                before = sums[start]
+                if logs[start] != log:
+                    scale = math.exp(logs[start] - log)
+                    before = [a * scale for a in before]
+                total = [t + a * b for t, a, b in zip(total, before, p)]
+        top = max(total)
+        if top < 1e-150:
+            log += math.log(top)
+            total = [t / top for t in total]
         sums.append(total)
-        logs.append(logs[-1])
-        if max(total) < 1e-150:
-            logs[-1] += math.log(max(total))
-            sums[-1] = [t / max(total) for t in total]
+        logs.append(log)
     return sums, logs
 
 
@@ -121,8 +126,10 @@ def fit(labelled: DataFrame, path: str) -> Model:
         place = {p: i for i, p in enumerate(pieces)}
         for lang, piece, n in counts.collect():  # at most one row per language and piece
             table[place[piece], languages.index(lang)] += n
+        used = table.max(axis=1) >= LEAST_USE
         table /= table.sum(axis=0)
-        model = Model(languages, dict(zip(pieces, map(tuple, table.tolist()))), model.longest)
+        kept = {p: tuple(row) for p, row, u in zip(pieces, table.tolist(), used) if u or len(p) == 1}
+        model = Model(languages, kept, max(map(len, kept)))
     words.unpersist()
     return model
 
