@@ -27,6 +27,7 @@ from fraudscope.llm.common import read_documents, tokenizer_path
 TRAINING_TEXTS = 3000  # about so many labelled texts are learned from, chosen by a hash of the text
 ROUNDS = 3
 SMOOTHING = 0.01  # pieces added to each count
+LONGEST_PIECE = 4  # letters; longer pieces cost time and tell the languages apart no better
 LEAST_USE = 2  # longer pieces that no language uses so often are dropped
 UNKNOWN = 1e-7  # probability of a letter outside the vocabulary, in any language
 KEPT_WORDS = 1_000_000
@@ -44,7 +45,7 @@ def letter_pieces(path: str) -> list[str]:
     """Pieces made of lower-case letters, some with the mark of a word start."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.vocab_size()) if not model.is_byte(i)}
-    return sorted(p for p in pieces if WORD.fullmatch(p.removeprefix("▁")) or p == "▁")
+    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and (WORD.fullmatch(p.removeprefix("▁")) or p == "▁"))
 
 
 def forward(word: str, model: Model) -> tuple[list[list[float]], list[float]]:
