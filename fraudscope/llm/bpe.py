@@ -147,7 +147,7 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def texts(column: pa.Array) -> pa.Array:
         encoding = _encoder(path).encoding
-        return pa.array([encoding.decode(x.values.to_numpy()) if x.is_valid else None for x in column], pa.string())
+        return pa.array([encoding.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in column], pa.string())
 
     return texts(ids)
 
