@@ -161,6 +161,14 @@ class WordTable(dict):
 _tables: dict[str, WordTable] = {}
 
 
+def _table(number: str, model: Model) -> WordTable:
+    """The worker's table for a model, kept from task to task."""
+    if number not in _tables:
+        _tables.clear()
+        _tables[number] = WordTable(model)
+    return _tables[number]
+
+
 def identify(text: Column, model: Model) -> Column:
     """Language of each text and its probability among the known languages (``lang``, ``score``)."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
@@ -168,12 +176,9 @@ def identify(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def languages(column: pa.Array) -> pa.Array:
-        if number not in _tables:
-            _tables.clear()
-            _tables[number] = WordTable(shared.value)
-        names, scores = [], []
+        table, names, scores = _table(number, shared.value), [], []
         for text in column:
-            found = _tables[number].text_scores(text.as_py() or "") if shared.value.languages else None
+            found = table.text_scores(text.as_py() or "") if shared.value.languages else None
             best = UNDETERMINED if found is None else shared.value.languages[int(found.argmax())]
             names.append(best)
             scores.append(0.0 if found is None else float(1 / np.exp(found - found.max()).sum()))

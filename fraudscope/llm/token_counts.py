@@ -162,14 +162,20 @@ class WordCounts(dict):
 _transducers: dict[str, Transducer] = {}
 
 
+def _transducer(path: str) -> Transducer:
+    """The worker's transducer, kept from task to task."""
+    if path not in _transducers:
+        _transducers[path] = Transducer(path)
+    return _transducers[path]
+
+
 def count_tokens(text: Column, path: str) -> Column:
     """Number of tokens of each text under a sentencepiece BPE model; a null text has none."""
 
     @F.arrow_udf("long")
     def counts(column: pa.Array) -> pa.Array:
-        if path not in _transducers:
-            _transducers[path] = Transducer(path)
-        return pa.array([_transducers[path].count(x.as_py() or "") for x in column], pa.int64())
+        transducer = _transducer(path)
+        return pa.array([transducer.count(x.as_py() or "") for x in column], pa.int64())
 
     return counts(text)
 
