@@ -171,7 +171,10 @@ def group_texts(docs: DataFrame) -> DataFrame:
     candidates = shared.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_BANDS).select("key")
     bands = written(bands.join(candidates, "key", "left_semi"), "bands")
     texts = written(texts.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
-    pairs = shared.where("key != least").select(F.col("key").alias("a"), F.col("least").alias("b")).distinct()
+    # First each text meets only the least text that it shares most buckets with. That joins most groups.
+    met = shared.where("key != least").groupBy("key", "least").agg(F.count("*").alias("n"))
+    best = met.groupBy("key").agg(F.max(F.struct("n", "least")).alias("best"))
+    pairs = best.select(F.col("key").alias("a"), F.col("best.least").alias("b"))
     tried = written(_promising(pairs, bands), "pairs")
     links, number = written(_linked(tried, texts, idf), "links"), 0
     while True:
