@@ -148,6 +148,8 @@ def _similarity(a: Column, b: Column, idf: Broadcast) -> Column:
 
 def _linked(pairs: DataFrame, texts: DataFrame, idf: Broadcast) -> DataFrame:
     """The pairs (``a``, ``b``) of text keys whose texts are similar enough."""
+    met = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = texts.join(met, "key", "left_semi")  # late rounds have few pairs and so move few texts
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.where(_similarity(F.col("text_a"), F.col("text_b"), idf) >= SIMILARITY).select("a", "b")
 
