@@ -85,7 +85,7 @@ def _gamma_quantiles(size: int) -> np.ndarray:
     return np.interp((np.arange(size) + 0.5) / size, 1 - np.exp(-x) * (1 + x), x)
 
 
-_GAMMA = _gamma_quantiles(1 << 16)
+_GAMMA = _gamma_quantiles(1 << 16).astype(np.float32)
 _LOG_GAMMA = np.log(_GAMMA)
 _DRAW_KEYS = np.random.default_rng(11).integers(1, 2**63, BANDS * DRAWS_PER_BAND, dtype=np.uint64)[:, None]
 
@@ -93,11 +93,17 @@ _DRAW_KEYS = np.random.default_rng(11).integers(1, 2**63, BANDS * DRAWS_PER_BAND
 def draws(shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """One consistent weighted sample per draw, as a hash of the shingle and its quantised weight."""
     h = mix(shingle ^ _DRAW_KEYS)
-    low = np.uint64(0xFFFF)
-    r, log_c = _GAMMA[h & low], _LOG_GAMMA[h >> np.uint64(16) & low]
-    beta = (h >> np.uint64(32) & low) / 65536
-    step = np.floor(np.log(weight) / r + beta)
-    best = (log_c - r * (step - beta) - r).argmin(axis=1)
+    random = h.view(np.uint16).reshape(*h.shape, 4)
+    r, log_c, beta = _GAMMA[random[..., 0]], _LOG_GAMMA[random[..., 1]], random[..., 2] * np.float32(1 / 65536)
+    step = np.log(weight).astype(np.float32) / r
+    step += beta
+    np.floor(step, out=step)
+    # The least log_c - r * (step - beta) - r wins. Working in place keeps the arrays in the processor's cache.
+    beta -= step
+    beta -= 1
+    beta *= r
+    beta += log_c
+    best = beta.argmin(axis=1)
     rows = np.arange(len(best))
     return mix(h[rows, best] + step[rows, best].astype(np.int64).view(np.uint64))
 
