@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,14 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm.common import read_documents, tokenizer_path
+from fraudscope.llm.common import read_documents, tokenizer_path, use_small_batches
 
 # Split pattern of the byte-level pre-tokenizer that the vocabulary files name "ByteLevel".
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A blank after a visible character always starts a new word under PATTERN.
 WORD_START = re.compile(r"(?<=[^\s\x1c-\x1f\x85])[ \n]")
 CUT_BITS = 9  # a cut every 512 characters on average
-KEPT_CHARS = 16_000_000
+KEPT_CHARS = 8_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -73,13 +74,13 @@ class ChunkEncoder:
 
     def __init__(self, path: str) -> None:
         self.encoding = load_encoding(path)
-        self.kept: dict[str, list[int]] = {}
+        self.kept: dict[str, array] = {}
         self.room = KEPT_CHARS
 
-    def _inside(self, text: str) -> list[int]:
+    def _inside(self, text: str) -> array:
         ids = self.kept.get(text)
         if ids is None:
-            ids = self.encoding.encode(text, allowed_special="all")
+            ids = array("i", self.encoding.encode(text, allowed_special="all"))
             if self.room < len(text):
                 self.kept.clear()
                 self.room = KEPT_CHARS
@@ -154,6 +155,7 @@ def decode(ids: Column, path: str) -> Column:
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Documents with ``token_ids`` and ``decoded``, the text read back from them."""
+    use_small_batches(docs.sparkSession)
     encoded = docs.withColumn("token_ids", encode(F.col("text"), path))
     return encoded.withColumn("decoded", decode(F.col("token_ids"), path))
 

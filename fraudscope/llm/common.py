@@ -19,6 +19,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 1000 rows at a time, in this session, so that long ones do not fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def text_key(text: Column) -> Column:
     """128 bits that stand for a text; a null is the empty text."""
     text = F.coalesce(text, F.lit(""))

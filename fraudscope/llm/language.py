@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm.common import read_documents, tokenizer_path
+from fraudscope.llm.common import read_documents, tokenizer_path, use_small_batches
 
 TRAINING_TEXTS = 3000  # about so many labelled texts are learned from, chosen by a hash of the text
 ROUNDS = 3
@@ -30,7 +30,7 @@ SMOOTHING = 0.01  # pieces added to each count
 LONGEST_PIECE = 4  # letters; longer pieces cost time and tell the languages apart no better
 LEAST_USE = 2  # longer pieces that no language uses so often are dropped
 UNKNOWN = 1e-7  # probability of a letter outside the vocabulary, in any language
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
@@ -171,7 +171,9 @@ def _table(number: str, model: Model) -> WordTable:
 
 def identify(text: Column, model: Model) -> Column:
     """Language of each text and its probability among the known languages (``lang``, ``score``)."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
+    spark = SparkSession.getActiveSession()
+    use_small_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
     number = uuid.uuid4().hex
 
     @F.arrow_udf("lang string, score double")
