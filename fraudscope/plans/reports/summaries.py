@@ -27,6 +27,7 @@ from fraudscope.functions.calendar import (
 from fraudscope.functions.binning import bin_right_closed
 from fraudscope.operators.ranking import global_row_number
 from fraudscope.plans.common import current_feed, raw_feed
+from fraudscope.session import table_path
 
 
 
@@ -305,6 +306,39 @@ def riskiest_categories(tx: DataFrame, min_labelled: int = 100, k: int = 15) ->
     return top.withColumn("rank", F.row_number().over(order))
 
 
+def _category_name(name: str):
+    """One spelling per category: trimmed, in lower case, words joined by single underscores."""
+    trimmed = F.regexp_replace(name, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(F.lower(trimmed), "[ _]+", "_")
+
+
+def category_normalised_risk(tx: DataFrame, codes: DataFrame) -> DataFrame:
+    """Fraud rate of each category as stored, next to that of all its spellings and codes together.
+
+    ``codes`` names the category of 4-digit codes; a code that it does not
+    name stands for itself.  Names are normalised after counting, so the
+    work on text and the join see one row per stored category.
+    """
+    stored = (
+        tx.where("merchant_category is not null and is_fraud is not null")
+        .groupBy("merchant_category")
+        .agg(F.count("*").alias("stored_count"), F.sum("is_fraud").alias("_frauds"))
+        .withColumn("_name", _category_name("merchant_category"))
+        .where("_name != ''")
+    )
+    named = codes.select(F.col("code").alias("_name"), _category_name("category").alias("_coded")).where("_coded != ''")
+    named = named.where(F.col("_name").rlike(r"\A[0-9]{4}\z")).groupBy("_name").agg(F.min("_coded").alias("_coded"))
+    merged = Window.partitionBy("category")
+    return (
+        stored.join(named, "_name", "left")
+        .withColumn("category", F.coalesce("_coded", "_name"))
+        .withColumn("labelled_count", F.sum("stored_count").over(merged))
+        .withColumn("fraud_rate", F.sum("_frauds").over(merged) / F.col("labelled_count"))
+        .withColumn("stored_fraud_rate", F.col("_frauds") / F.col("stored_count"))
+        .select("merchant_category", "category", "stored_count", "stored_fraud_rate", "labelled_count", "fraud_rate")
+    )
+
+
 def merchant_fraud_concentration(tx: DataFrame, top_share: float = 0.05) -> DataFrame:
     """Share of all fraud carried by the top ``top_share`` of merchants by fraud count."""
     per_merchant = (
@@ -412,6 +446,10 @@ def riskiest_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return riskiest_categories(current_feed(spark, tables_dir))
 
 
+def category_normalised_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_normalised_risk(current_feed(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "category_codes")))
+
+
 def merchant_fraud_concentration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchant_fraud_concentration(current_feed(spark, tables_dir))
 

@@ -11,6 +11,7 @@ import pandas as pd
 
 TABLES = [
     "card_txns",
+    "category_codes",
     "score_requests",
     "prediction_log",
     "scored_labels",
