@@ -11,8 +11,10 @@ few, and the excess stays the same share of the corpus at every size.
 
 Texts of a bucket are not compared in all pairs.  Each is compared with the
 least of its buckets, and groups grow from the links found.  Then texts that
-share a bucket but not a group are compared with further ones, until a round
-finds no new link.
+share a bucket but not a group are compared with further ones, which joins most
+of the large groups.  What is left in buckets of several groups is joined on
+its rarest shingles: similar texts always share one of them, however many other
+texts hold the same long passage.
 """
 
 from __future__ import annotations
@@ -34,7 +36,9 @@ SIMILARITY = 0.8
 BANDS = 10
 DRAWS_PER_BAND = 2
 SHARED_BANDS = 2  # texts at the similarity limit share so many with probability 0.9993, closer ones nearly always
+ROUNDS = 2  # more rounds leave less to the join on rare shingles, and find nothing that it would not
 DRAWN = 6  # texts of each bucket that the others are compared with in a round
+ROUNDING = 1e-9  # sums of weights may be off by so much
 SKETCH_BITS = 18
 SMOOTHING = 100
 
@@ -160,6 +164,49 @@ def _linked(pairs: DataFrame, texts: DataFrame, idf: Broadcast) -> DataFrame:
     return both.where(_similarity(F.col("text_a"), F.col("text_b"), idf) >= SIMILARITY).select("a", "b")
 
 
+def _rarest_shingles(texts: DataFrame, idf: Broadcast) -> DataFrame:
+    """The rarest shingles of each text (``key``, ``group``, ``text``), enough to share one with every similar text.
+
+    Similar texts share at least ``SIMILARITY`` of either's ``weight``.  So the
+    first shingle they share, from the rarest on, comes while the shingles from
+    there on (``rest``) still weigh that much.
+    """
+    order = texts.sparkSession.sparkContext.broadcast(rarity(texts))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
+                found = []
+                for row, text in enumerate(texts_of(part.column(2))):
+                    shingle, weight = _weighted(text, idf.value)
+                    place = np.lexsort((shingle, -order.value[_cell(shingle).astype(np.int64)]))
+                    rest = np.cumsum(weight[place][::-1])[::-1]
+                    n = np.count_nonzero(rest >= (SIMILARITY - ROUNDING) * rest[0])
+                    found.append((np.full(n, row), shingle[place[:n]].view(np.int64), np.full(n, rest[0]), rest[:n]))
+                rows, *columns = map(np.concatenate, zip(*found))
+                keys = [part.column(i).take(pa.array(rows)) for i in (0, 1)]
+                yield pa.record_batch([*keys, *map(pa.array, columns)], ["key", "group", "shingle", "weight", "rest"])
+
+    key = "struct<x:long,y:long>"
+    return texts.select("key", "group", "text").mapInArrow(
+        rarest, f"key {key}, group {key}, shingle long, weight double, rest double"
+    )
+
+
+def _possible_pairs(texts: DataFrame, idf: Broadcast) -> DataFrame:
+    """All pairs of texts of different groups that can be similar enough, by their rarest shingles."""
+    held = written(_rarest_shingles(texts, idf), "shingles")
+    sizes = held.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+    held = held.join(largest.where("groups > 1").select("shingle", "largest.group").toDF("shingle", "largest"), "shingle")
+    held = written(held, "shingles")
+    # The texts of a shingle's largest group are never laid beside each other.
+    a, b = held.where("group != largest").alias("a"), held.alias("b")
+    enough = F.expr("a.weight + b.weight") * ((SIMILARITY - ROUNDING) / (1 + SIMILARITY))
+    possible = F.expr("a.shingle = b.shingle and a.group != b.group") & (F.least("a.rest", "b.rest") >= enough)
+    return a.join(b, possible).select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b")).distinct()
+
+
 def _promising(pairs: DataFrame, bands: DataFrame) -> DataFrame:
     """The pairs that share at least ``SHARED_BANDS`` bands in all."""
     both = pairs.join(bands.toDF("a", "bands_a"), "a").join(bands.toDF("b", "bands_b"), "b")
@@ -184,13 +231,14 @@ def group_texts(docs: DataFrame) -> DataFrame:
     best = met.groupBy("key").agg(F.max(F.struct("n", "least")).alias("best"))
     pairs = best.select(F.col("key").alias("a"), F.col("best.least").alias("b"))
     tried = written(_promising(pairs, bands), "pairs")
-    links, number = written(_linked(tried, texts, idf), "links"), 0
-    while True:
+    links = written(_linked(tried, texts, idf), "links")
+    for number in range(1, ROUNDS + 2):
         groups = written(connected_components(links), "groups")
-        number += 1
         named = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
             "band", "value", "key", F.coalesce("component", "key").alias("group")
         )
+        if number > ROUNDS:
+            break
         # Each round draws further texts of the bucket by hash, to compare the other groups with.
         member, seeds = F.struct("key", "group"), [F.lit(number * DRAWN + i) for i in range(DRAWN)]
         others = F.array(*[F.min_by(member, F.xxhash64("key", "band", seed)) for seed in seeds])
@@ -201,8 +249,15 @@ def group_texts(docs: DataFrame) -> DataFrame:
         pairs = written(_promising(pairs.join(tried, ["a", "b"], "left_anti"), bands), "pairs")
         new = None if pairs.isEmpty() else written(_linked(pairs, texts, idf), "links")
         if new is None or new.isEmpty():
-            return groups
+            break
         links, tried = groups.toDF("a", "b").union(new), tried.union(pairs)
+    mixed = named.groupBy("band", "value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    left = named.join(mixed, ["band", "value"], "left_semi").select("key", "group").distinct()
+    left = written(left.join(texts, "key"), "texts")
+    if left.isEmpty():
+        return groups
+    pairs = written(_possible_pairs(left, idf).join(tried, ["a", "b"], "left_anti"), "pairs")
+    return written(connected_components(groups.toDF("a", "b").union(_linked(pairs, left.select("key", "text"), idf))), "groups")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

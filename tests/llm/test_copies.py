@@ -74,6 +74,19 @@ def test_groups_equal_brute_force(docs, texts):
     assert sorted(r.doc_id for r in rows if r.kept) == sorted(set(group))
 
 
+def test_near_copies_among_texts_around_one_passage(spark, tmp_path):
+    # Made-up texts: all hold the same long passage, and only the two of a pair share more.
+    rng = random.Random(3)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage, rows = words(170), []
+    for i in range(400):
+        own = words(30)
+        rows += [(2 * i, " ".join(passage + own + words(14)), "", ""), (2 * i + 1, " ".join(passage + own + words(14)), "", "")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "a"))
+    got = near_copies.near_copies(spark.read.parquet(str(tmp_path / "a"))).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i in range(800)}
+
+
 def test_draws_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(2)
     shingle = rng.integers(0, 2**63, 300, dtype=np.uint64)
