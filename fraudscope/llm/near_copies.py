@@ -33,9 +33,9 @@ from fraudscope.llm.words import RunHasher, mix, texts_of, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS = 10
+BANDS = 14
 DRAWS_PER_BAND = 2
-SHARED_BANDS = 2  # texts at the similarity limit share so many with probability 0.9993, closer ones nearly always
+SHARED_BANDS = 2  # texts at the similarity limit share so many with probability 0.99998, closer ones nearly always
 ROUNDS = 2  # more rounds leave less to the join on rare shingles, and find nothing that it would not
 DRAWN = 6  # texts of each bucket that the others are compared with in a round
 ROUNDING = 1e-9  # sums of weights may be off by so much

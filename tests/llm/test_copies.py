@@ -1,6 +1,7 @@
 """Near copies and repeated passages against brute force on small, made-up texts."""
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -96,6 +97,11 @@ def test_draws_agree_as_often_as_texts_are_similar():
     assert abs(np.mean(same) - near_copies.weighted_jaccard(order(a), order(b))) < 0.02
 
 
+def test_bands_miss_hardly_any_text_at_the_limit():
+    same, n = near_copies.SIMILARITY**near_copies.DRAWS_PER_BAND, near_copies.BANDS
+    assert sum(math.comb(n, k) * same**k * (1 - same) ** (n - k) for k in range(near_copies.SHARED_BANDS)) < 0.00004
+
+
 def test_repeated_rows_and_empty_tables(spark, tmp_path):
     rows = [(1, "some text here", "", "")] * 3 + [(None, "other", "", "")] * 2
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "a"))
