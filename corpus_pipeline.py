@@ -16,7 +16,10 @@ from fraudscope.session import table_path
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
-    found = docs.withColumn("_language", language.identify(F.col("text"), language.fit_documents(docs)))
+    model = language.fit(docs, tokenizer_path("piece_bpe_32k.model"))
+    if not model.languages:  # nothing was labelled, so that any text with letters may have a language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_language", language.identify(F.col("text"), model))
     return found.where(F.col("_language.lang") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from fraudscope.llm import decontaminate, language
 from fraudscope.llm.common import tokenizer_path
 
@@ -51,6 +52,15 @@ def test_languages_of_odd_rows(spark):
     assert {r[0].lang for r in found.select(language.identify(found.text, nothing)).collect()} == {"und"}
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the folder of vocabulary files")
+def test_texts_with_letters_stay_whatever_is_labelled(spark):
+    # Made-up texts; a table with one labelled row still teaches its language.
+    unlabelled = [(1, "some words", None, ""), (2, "élan 7", None, ""), (3, None, None, ""), (4, "12 ...", None, ""), (5, "", None, "")]
+    for rows, kept in ((unlabelled, [1, 2]), ([(5, "some words", "en", "")], [5])):
+        docs = spark.createDataFrame(rows, SCHEMA)
+        assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == kept
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the folder of vocabulary files")
 def test_held_out_accuracy(spark, sf_small):
     found = language.document_languages(spark, sf_small).where("held_out")
