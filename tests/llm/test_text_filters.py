@@ -34,6 +34,11 @@ def test_forward_pass_sums_all_segmentations():
     assert language.word_scores("b" * 3000, model)[1] == pytest.approx(3000 * math.log(0.1) + math.log(0.2), rel=1e-6)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the folder of vocabulary files")
+def test_long_pieces_of_the_vocabulary_are_used():
+    assert {"▁because", "▁through"} <= set(language.letter_pieces(tokenizer_path("piece_bpe_32k.model")))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the folder of vocabulary files")
 def test_languages_of_odd_rows(spark):
     # Made-up training texts; their languages are told apart by their letters.
