@@ -260,6 +260,12 @@ def group_texts(docs: DataFrame) -> DataFrame:
     return written(connected_components(groups.toDF("a", "b").union(_linked(pairs, left.select("key", "text"), idf))), "groups")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with ``_row``, their place in the stored files, which stays the same however Spark divides these."""
+    stored = docs if docs.inputFiles() else written(docs, "documents")
+    return stored.withColumn("_row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Documents with ``group_id``, the least ``doc_id`` of their group, and ``kept``, true for one row of it.
 
@@ -267,10 +273,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     similarity of at least ``SIMILARITY``.  Null and empty texts equal each
     other.  Where several rows of a group carry the least ``doc_id``, one of
     them is kept.  Groups whose ids are all null have a null ``group_id``.
-    ``docs`` must be a stored table, so that its rows are numbered alike each
-    time they are read.
+    ``docs`` is a stored table, or columns or a part of its rows; other rows
+    are stored first.
     """
-    rows = docs.withColumn("_key", text_key(F.col("text"))).withColumn("_row", F.monotonically_increasing_id())
+    rows = _numbered(docs).withColumn("_key", text_key(F.col("text")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
     texts = rows.groupBy("_key").agg(first).join(group_texts(docs).toDF("_key", "_group"), "_key", "left")
     texts = written(texts.withColumn("_group", F.coalesce("_group", "_key")), "texts")

@@ -111,6 +111,20 @@ def test_repeated_rows_and_empty_tables(spark, tmp_path):
     assert near_copies.near_copies(empty).count() == repeats.remove_repeats(empty).count() == 0
 
 
+def test_all_documents_stay_when_files_are_divided_anew(spark, tmp_path):
+    # Made-up texts of one word list each. A cluster that gains cores reads small files in other groups.
+    rows = [(i, " ".join(f"{i}-{k}" for k in range(9)), "", "") for i in range(188)]
+    spark.createDataFrame(rows, SCHEMA).repartition(8).write.parquet(str(tmp_path / "a"))
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(setting, "2")
+        found = near_copies.near_copies(spark.read.parquet(str(tmp_path / "a")).where("doc_id < 180").select("doc_id", "text"))
+        spark.conf.set(setting, "8")
+        assert found.where("kept").count() == 180
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_run_hashes_depend_on_the_words_only():
     words = [b"a", b"b", b"c", b"a", b"b", b"c", b"b", b"a"]
     runs = RunHasher(word_hashes(words))
