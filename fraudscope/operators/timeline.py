@@ -1,19 +1,16 @@
-"""Per-customer timelines split into time buckets, for skew-safe windows.
+"""Per-customer timelines cut by number of rows, for skew-safe windows.
 
 A window partitioned by customer alone puts each customer in one task, and a
-payment-facilitator account can hold a large share of all rows.  Instead the
-timeline is cut into buckets of ``bucket`` microseconds and every row is also
-copied into the later buckets whose rows can look back to it
-(``lookback`` microseconds).  Partition (customer, bucket) then holds every
-row of the customer with a time in ``[bucket_start - lookback, bucket_end)``,
-a contiguous stretch of the timeline, so any frame reaching back at most
-``lookback`` is exact for the bucket's own ("home") rows.  With the default
-bucket width equal to the lookback, each row is stored at most twice.
-
-The previous row of a customer can lie arbitrarily far back.  When it falls
-outside the partition, it is the last row of the nearest earlier bucket that
-has rows; those last rows form a small table (one row per customer and
-bucket) that is joined back on the same key as the windows' partitioning.
+payment-facilitator account can hold a large share of all rows.  So the
+timeline of a customer with more than ``part_rows`` rows is cut into parts of
+consecutive minutes that hold about so many rows each.  Windows run inside a
+part, and what earlier parts contribute is carried in from small tables with
+one row per part.  Most feeds have few such customers or none; then no part
+is cut, nothing is carried, and a window is a plain window by customer.
+
+Results do not depend on where the parts are cut.  A minute is never divided,
+so that only more than ``part_rows`` rows of one customer in one minute make a
+larger part.
 
 Order within a customer is (event time in microseconds, transaction_id).
 """
@@ -21,66 +18,95 @@ Order within a customer is (event time in microseconds, transaction_id).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fraudscope.functions.calendar import MICROS_PER_HOUR
+from fraudscope.session import checkpoint_root
 
-DAY_MICROS = 24 * MICROS_PER_HOUR
+PART_ROWS = 500_000
+MOST_CUTS = 1_000_000  # a longer table of cuts is not broadcast
+MINUTE = 60_000_000
 
 
-@dataclass
+@dataclass(frozen=True)
 class Timeline:
-    """Rows of ``df`` laid out in (key, bucket) partitions.
+    """Rows of customers in time.
 
-    ``rows`` has the input columns plus ``_us`` (event micros), ``_bucket``
-    and ``_home`` (true for the row's own bucket, false for look-back copies).
-    Compute windows over ``rows`` with the specs below, then keep
-    :meth:`home` rows.
+    ``rows`` has the input columns, ``_us`` (event micros) and, where timelines
+    are cut, ``_part``, which counts a customer's parts.  ``cuts`` holds the
+    first microsecond of each part (``_starts``) of the customers in several
+    parts; it is None when there are none.
     """
 
     rows: DataFrame
     key: str
     tie: str
-    base: DataFrame | None = None  # the same rows before columns were added to them
+    cuts: DataFrame | None = None
 
     @classmethod
     def build(
         cls,
         df: DataFrame,
-        lookback: int,
-        bucket: int | None = None,
+        hours: Sequence[int] = (),
+        part_rows: int = PART_ROWS,
         key: str = "customer_id",
         ts: str = "timestamp",
         tie: str = "transaction_id",
-    ) -> "Timeline":
-        width = bucket or max(lookback, DAY_MICROS)
-        us = F.unix_micros(F.col(ts))
-        home = F.floor(us / F.lit(width))
-        reach = F.floor((us + F.lit(lookback)) / F.lit(width))
-        rows = (
-            df.withColumn("_us", us)
-            .withColumn("_home_bucket", home)
-            .withColumn("_bucket", F.explode(F.sequence(home, reach)))
-            .withColumn("_home", F.col("_bucket") == F.col("_home_bucket"))
-            .drop("_home_bucket")
-        )
-        return cls(rows, key, tie)
+    ) -> Timeline:
+        """Lay out ``df``.
+
+        ``hours`` are the lengths of the totals to come: a row adds to the work
+        when it leaves each.  The rows are checkpointed, since they are read
+        once to find busy customers and again for the windows.
+        """
+        checkpoint_root(df.sparkSession)
+        rows = df.withColumn("_us", F.unix_micros(F.col(ts))).checkpoint()
+        cuts = _cuts(rows.select(key, "_us"), key, hours, part_rows)
+        if cuts is None:
+            return cls(rows, key, tie)
+        rows = rows.join(cuts, key, "left").withColumn("_part", part_at(F.col("_us"))).drop("_starts")
+        return cls(rows, key, tie, cuts)
+
+    def with_rows(self, rows: DataFrame) -> Timeline:
+        """The timeline with columns added to its rows."""
+        return replace(self, rows=rows)
+
+    @property
+    def parts(self) -> list[str]:
+        """Columns that tell which part a row is in."""
+        return [self.key] if self.cuts is None else [self.key, "_part"]
 
     @property
     def seq(self) -> WindowSpec:
-        """The customer's rows in time order, ties by id."""
-        return Window.partitionBy(self.key, "_bucket").orderBy("_us", self.tie)
+        """The part's rows in time order, ties by id."""
+        return Window.partitionBy(*self.parts).orderBy("_us", self.tie)
 
     @property
     def peers(self) -> WindowSpec:
         """Rows at the same instant, by id (same partitioning, no new shuffle)."""
-        return Window.partitionBy(self.key, "_bucket", "_us").orderBy(self.tie)
+        return Window.partitionBy(*self.parts, "_us").orderBy(self.tie)
+
+
+def part_at(us: Column) -> Column:
+    """The part that holds a time; customers in one part have no ``_starts``."""
+    return F.coalesce(F.size(F.filter("_starts", lambda start: start <= us)), F.lit(0))
+
 
-    def home(self, df: DataFrame) -> DataFrame:
-        return df.where(F.col("_home")).drop("_home")
+def _cuts(rows: DataFrame, key: str, hours: Sequence[int], part_rows: int) -> DataFrame | None:
+    """Starts of the parts of each customer with more than ``part_rows`` rows; a few rows per ``part_rows`` input rows."""
+    busy = rows.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > part_rows).select(key).checkpoint()
+    if busy.isEmpty():
+        return None
+    minutes = rows.join(busy, key, "left_semi").groupBy(key, F.floor(F.col("_us") / MINUTE).alias("_minute")).agg(F.count("*").alias("_n"))
+    # A row counts where it arrives and where it leaves each total.
+    moves = F.explode(F.array(*[F.col("_minute") + 60 * h for h in (0, *hours)]))
+    load = minutes.select(key, moves.alias("_minute"), "_n").groupBy(key, "_minute").agg(F.sum("_n").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(key).orderBy("_minute")) - F.col("_n")
+    parts = load.withColumn("_part", F.floor(before / part_rows)).groupBy(key, "_part").agg(F.min("_minute").alias("_minute"))
+    cuts = parts.groupBy(key).agg(F.sort_array(F.collect_list(F.col("_minute") * MINUTE)).alias("_starts")).checkpoint()
+    return F.broadcast(cuts) if cuts.agg(F.sum(F.size("_starts"))).first()[0] <= MOST_CUTS else cuts
 
 
 def with_previous(
@@ -89,33 +115,27 @@ def with_previous(
     prefix: str = "prev_",
     per_key: DataFrame | None = None,
 ) -> DataFrame:
-    """Home rows with the previous row's ``_us`` and ``columns`` attached.
+    """Rows with the previous row's ``_us`` and ``columns`` attached.
 
     Adds ``{prefix}_us`` and ``{prefix}{c}``; all NULL on a customer's first
-    row.  The result keeps ``_us`` and ``_bucket``.  ``per_key`` (one row per
-    key, such as a customer profile) is attached through the same small
-    per-bucket table, so the rows are not shuffled again by key alone.
+    row.  The result keeps ``_us``.  ``per_key`` (one row per key, such as a
+    customer profile) is attached through the table of parts, so the rows are
+    not shuffled again by key alone.
     """
-    key, seq = timeline.key, timeline.seq
-    cols = ["_us", *columns]
-    rows = timeline.rows.withColumns({f"_lag{c}": F.lag(c).over(seq) for c in cols})
-    # One row per (key, bucket): its last home row, from map-side partial aggregation.
-    lasts = (
-        (timeline.rows if timeline.base is None else timeline.base)
-        .where(F.col("_home"))
-        .groupBy(key, "_bucket")
-        .agg(F.max_by(F.struct(*cols), F.struct("_us", timeline.tie)).alias("_last"))
-    )
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    carried = lasts.select(key, "_bucket", *[F.lag(F.col(f"_last.{c}")).over(by_bucket).alias(f"_carry{c}") for c in cols])
+    key, cols = timeline.key, ["_us", *columns]
+    rows = timeline.rows.withColumns({f"{prefix}{c}": F.lag(c).over(timeline.seq) for c in cols})
+    if timeline.cuts is None:
+        return rows if per_key is None else rows.join(per_key, key, "left")
+    # The first row of a part follows the last row of the part before.
+    last = F.max_by(F.struct(*cols), F.struct("_us", timeline.tie)).alias("_last")
+    lasts = timeline.rows.select(*timeline.parts, timeline.tie, *cols).groupBy(*timeline.parts).agg(last)
+    carried = lasts.select(*timeline.parts, F.lag("_last").over(Window.partitionBy(key).orderBy("_part")).alias("_last"))
     if per_key is not None:
         carried = carried.join(per_key, key, "left")
-    home = rows.where(F.col("_home"))
-    joined = home.join(carried, [key, "_bucket"], "left")
-    inside = F.col("_lag_us").isNotNull()
-    prev = {f"{prefix}{c}": F.when(inside, F.col(f"_lag{c}")).otherwise(F.col(f"_carry{c}")) for c in cols}
-    drop = [f"_lag{c}" for c in cols] + [f"_carry{c}" for c in cols] + ["_home"]
-    return joined.withColumns(prev).drop(*drop)
+    joined = rows.join(carried, timeline.parts, "left")
+    first = F.col(f"{prefix}_us").isNull()
+    filled = {f"{prefix}{c}": F.when(first, F.col(f"_last.{c}")).otherwise(F.col(f"{prefix}{c}")) for c in cols}
+    return joined.withColumns(filled).drop("_last", "_part")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
@@ -124,17 +144,15 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def timeline_positions(timeline: Timeline, name: str = "seq") -> DataFrame:
-    """Home rows with ``name``, the 1-based position in the customer's whole timeline.
+    """Rows with ``name``, the 1-based position in the customer's whole timeline.
 
-    Local row numbers inside each bucket are shifted by the rows of the
-    customer's earlier buckets, from a table with one row per bucket.
+    Row numbers inside each part are shifted by the rows of the customer's
+    earlier parts.
     """
-    rows = timeline.home(timeline.rows.withColumn("_local", F.row_number().over(timeline.seq)))
-    sizes = rows.groupBy(timeline.key, "_bucket").agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy(timeline.key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (
-        rows.join(offsets.select(timeline.key, "_bucket", "_before"), [timeline.key, "_bucket"])
-        .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
-        .drop("_local", "_before")
-    )
+    rows = timeline.rows.withColumn(name, F.row_number().over(timeline.seq).cast("bigint"))
+    if timeline.cuts is None:
+        return rows
+    sizes = timeline.rows.groupBy(*timeline.parts).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(timeline.key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*timeline.parts, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(offsets, timeline.parts).withColumn(name, F.col(name) + F.col("_before")).drop("_before", "_part")

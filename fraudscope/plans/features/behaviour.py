@@ -1,8 +1,8 @@
 """Per-transaction behaviour features over the valid current rows.
 
 Each job returns one row per valid transaction.  Time-ordered features run
-on a bucketed :class:`~fraudscope.operators.timeline.Timeline`, so the
-windows shuffle once on (customer, time bucket) and a hot customer is spread
+on a :class:`~fraudscope.operators.timeline.Timeline`, so the
+windows shuffle once by customer and a hot customer is spread
 over many tasks.  Whole-customer statistics are aggregated and joined back.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.functions import calendar as cal
-from fraudscope.functions.calendar import MICROS_PER_HOUR
 from fraudscope.operators import profiles, velocity
 from fraudscope.operators.timeline import Timeline, seconds_between, with_previous
 from fraudscope.plans.common import valid_feed
@@ -35,9 +34,9 @@ def calendar_features(tx: DataFrame) -> DataFrame:
     )
 
 
-def previous_gap(tx: DataFrame, bucket: int | None = None) -> DataFrame:
+def previous_gap(tx: DataFrame) -> DataFrame:
     """Valid rows with ``gap_us``, microseconds since the customer's previous row (NULL first)."""
-    tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp"), lookback=0, bucket=bucket)
+    tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp"))
     prev = with_previous(tl, [])
     return prev.select("transaction_id", "customer_id", (F.col("_us") - F.col("prev__us")).alias("gap_us"))
 
@@ -62,10 +61,10 @@ def rolling_velocity(tx: DataFrame, hours: tuple[int, ...] = velocity.ROLLING_HO
     """Count, amount sum and distinct merchants over ``[t - w, t)`` for each window."""
     tl = Timeline.build(
         tx.select("transaction_id", "customer_id", "merchant_id", "timestamp", "amount"),
-        lookback=max(hours) * MICROS_PER_HOUR,
+        hours=hours,
     )
     names = [f"{total}_{w}h" for total in ("tx_count", "tx_amount_sum", "unique_merchants") for w in hours]
-    out = tl.home(velocity.with_rolling(tl, hours).rows).select("transaction_id", *names)
+    out = velocity.with_rolling(tl, hours).rows.select("transaction_id", *names)
     if 1 in hours and 6 in hours:
         out = out.withColumn("velocity_acceleration", F.col("tx_count_1h") / (F.col("tx_count_6h") + 1))
     return out
@@ -73,16 +72,16 @@ def rolling_velocity(tx: DataFrame, hours: tuple[int, ...] = velocity.ROLLING_HO
 
 def trailing_activity(tx: DataFrame, hours: int = 24) -> DataFrame:
     """Count and amount over ``(t - 24h, t]`` up to and including the row."""
-    tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp", "amount"), lookback=hours * MICROS_PER_HOUR)
+    tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp", "amount"), hours=[hours])
     rows = velocity.with_trailing(tl, hours).rows
-    return tl.home(rows).select("transaction_id", f"tx_count_{hours}h", f"amount_sum_{hours}h")
+    return rows.select("transaction_id", f"tx_count_{hours}h", f"amount_sum_{hours}h")
 
 
 def prior_count_24h(tx: DataFrame, above: int = 10, hours: int = 24) -> DataFrame:
     """Earlier rows in ``[t - 24h, t]`` and the high-velocity flag."""
-    tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp"), lookback=hours * MICROS_PER_HOUR)
+    tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp"), hours=[hours])
     rows = velocity.with_prior(tl, "txn_count_24h", hours).rows
-    return tl.home(rows).select(
+    return rows.select(
         "transaction_id", "txn_count_24h", (F.col("txn_count_24h") > above).cast("int").alias("high_velocity")
     )
 
@@ -113,7 +112,7 @@ def customer_merchant_frequency(tx: DataFrame) -> DataFrame:
 
 def travel_features(tx: DataFrame, max_kmh: float = 1000.0) -> DataFrame:
     """Planar distance, time and speed from the customer's previous transaction."""
-    tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp", "latitude", "longitude"), lookback=0)
+    tl = Timeline.build(tx.select("transaction_id", "customer_id", "timestamp", "latitude", "longitude"))
     prev = with_previous(tl, ["latitude", "longitude"])
     first = F.col("prev__us").isNull()
     gap_s = seconds_between(F.col("_us"), F.col("prev__us"))
@@ -148,8 +147,8 @@ def interaction_flags(tx: DataFrame, velocity_above: int = 3) -> DataFrame:
     base = tx.select("transaction_id", "customer_id", "merchant_id", "timestamp", "amount")
     means = base.groupBy("customer_id").agg(F.avg("amount").alias("_mean"))
     pairs = profiles.customer_merchant_counts(base)
-    tl = Timeline.build(base, lookback=MICROS_PER_HOUR)
-    counts = tl.home(velocity.with_totals(tl, {"_count_1h": velocity.Total("count", 1)}).rows).select(
+    tl = Timeline.build(base, hours=[1])
+    counts = velocity.with_totals(tl, {"_count_1h": velocity.Total("count", 1)}).rows.select(
         "transaction_id", "customer_id", "merchant_id", "timestamp", "amount", "_count_1h"
     )
     joined = counts.join(means, "customer_id", "left").join(pairs, ["customer_id", "merchant_id"], "left")

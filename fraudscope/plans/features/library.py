@@ -1,7 +1,7 @@
 """The two feature sets: the 42-column feature library and the 14 rule features.
 
 Both are one lazy plan per call.  Every time-ordered feature is computed on
-one bucketed timeline (a single shuffle on customer and time bucket), and
+one timeline (a single shuffle by customer), and
 the entity profiles are aggregated once and joined back by key.  Profiles
 can be passed in, so the same code builds training features (profiles of the
 same rows) and scoring features (stored profiles; unseen keys get count 0
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.functions import calendar as cal
-from fraudscope.functions.calendar import MICROS_PER_HOUR
 from fraudscope.operators import velocity
 from fraudscope.operators.timeline import Timeline, seconds_between, with_previous
 from fraudscope.plans.common import current_feed, shared_valid_feed
@@ -131,9 +130,9 @@ def build_features(
     extra = [c for c in [tie] if c not in KEY_COLUMNS and c not in keep]
     base = tx.select(*KEY_COLUMNS, "merchant_category", *keep, *extra)
     hours = velocity.ROLLING_HOURS
-    tl = Timeline.build(base, lookback=max(hours) * MICROS_PER_HOUR, tie=tie)
+    tl = Timeline.build(base, hours=hours, tie=tie)
     tl = velocity.with_rolling(tl, hours)
-    # The customer profile rides on the per-bucket table of the timeline join.
+    # The customer profile joins on the timeline's own partitioning.
     rows = with_previous(tl, [], per_key=profiles["customer"])
 
     merchant = profiles["merchant"]
@@ -175,7 +174,7 @@ def build_features(
 def build_rule_features(tx: DataFrame, insights: dict) -> DataFrame:
     """The 14 rule features, thresholds taken from the insights document."""
     base = tx.select(*KEY_COLUMNS, "latitude", "longitude")
-    tl = Timeline.build(base, lookback=24 * MICROS_PER_HOUR)
+    tl = Timeline.build(base, hours=[24])
     tl = velocity.with_prior(tl, "txn_count_24h", 24)
     rows = with_previous(tl, ["latitude", "longitude"])
     stats = base.groupBy("customer_id").agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.functions.calendar import MICROS_PER_HOUR
 from fraudscope.operators import profiles, velocity
 from fraudscope.operators.timeline import Timeline
 from fraudscope.plans.common import current_feed, valid_feed
@@ -87,8 +86,8 @@ def segment_lift(
 ) -> DataFrame:
     """Fraud rate and lift of the segments the exploration calls risky."""
     base = tx.select("transaction_id", "customer_id", "merchant_id", "timestamp", "amount", "is_fraud")
-    tl = Timeline.build(base, lookback=24 * MICROS_PER_HOUR)
-    rows = tl.home(velocity.with_prior(tl, "_prior", 24).rows)
+    tl = Timeline.build(base, hours=[24])
+    rows = velocity.with_prior(tl, "_prior", 24).rows
     merchants = base.groupBy("merchant_id").agg(F.count("*").alias("_merchant_rows"))
     pairs = profiles.customer_merchant_counts(base)
     joined = rows.join(merchants, "merchant_id", "left").join(pairs, ["customer_id", "merchant_id"], "left")

@@ -1,7 +1,7 @@
 """Reports built on customer timelines of the current feed.
 
 Rows without a customer or a time are left out; amounts may be NULL.  The
-time-ordered measures come from the bucketed timeline operators, so the hot
+time-ordered measures come from the timeline operators, so the hot
 customer is processed in many tasks.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudscope.functions.calendar import MICROS_PER_HOUR, hour_of_day
+from fraudscope.functions.calendar import hour_of_day
 from fraudscope.operators import velocity
 from fraudscope.operators.histogram import equal_width_histogram
 from fraudscope.operators.timeline import Timeline, timeline_positions, with_previous
@@ -29,9 +29,9 @@ def _on_timeline(tx: DataFrame) -> DataFrame:
 def hours_since_previous(tx: DataFrame) -> DataFrame:
     """Rows with ``hours_since_last`` (NULL for a customer's first row)."""
     base = _on_timeline(tx).select("transaction_id", "customer_id", "timestamp", "amount", "is_fraud")
-    prev = with_previous(Timeline.build(base, lookback=0), [])
+    prev = with_previous(Timeline.build(base), [])
     return prev.withColumn("hours_since_last", (F.col("_us") - F.col("prev__us")) / F.lit(3.6e9)).drop(
-        "_us", "_bucket", "prev__us"
+        "_us", "prev__us"
     )
 
 
@@ -54,10 +54,10 @@ def gap_histogram_by_class(tx: DataFrame, below: float = 48.0, bins: int = 48) -
 def trailing_day_activity(tx: DataFrame) -> DataFrame:
     """Rows with the trailing 24-hour count and amount sum, and hours since the previous row.
 
-    Both come from one timeline: one shuffle on (customer, time bucket).
+    Both come from one timeline: one shuffle by customer.
     """
     base = _on_timeline(tx).select("transaction_id", "customer_id", "timestamp", "amount", "is_fraud")
-    tl = Timeline.build(base, lookback=24 * MICROS_PER_HOUR)
+    tl = Timeline.build(base, hours=[24])
     totals = {
         "tx_count_24h": velocity.Total("count", 24, "", False),
         "amount_sum_24h": velocity.Total("sum", 24, "amount", False),
@@ -74,9 +74,9 @@ def trailing_day_activity(tx: DataFrame) -> DataFrame:
             "amount_sum_24h": F.when(known, F.col("amount_sum_24h") + F.coalesce("_peer_sum", F.lit(0.0))),
         }
     )
-    prev = with_previous(velocity.with_rows(tl, rows.drop("_amounts")), [])
+    prev = with_previous(tl.with_rows(rows.drop("_amounts")), [])
     return prev.withColumn("hours_since_last", (F.col("_us") - F.col("prev__us")) / F.lit(3.6e9)).drop(
-        "_peer_sum", "_bucket", "_us", "prev__us"
+        "_peer_sum", "_us", "prev__us"
     )
 
 
@@ -137,7 +137,7 @@ def label_correlations(tx: DataFrame, label: str = "is_fraud") -> DataFrame:
 def customer_timeline(tx: DataFrame) -> DataFrame:
     """Each customer's transactions numbered in (time, id) order."""
     base = _on_timeline(tx).select("customer_id", "transaction_id", "timestamp", "amount")
-    numbered = timeline_positions(Timeline.build(base, lookback=0))
+    numbered = timeline_positions(Timeline.build(base))
     return numbered.select("customer_id", "transaction_id", "timestamp", "amount", "seq")
 
 

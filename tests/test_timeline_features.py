@@ -1,11 +1,12 @@
-"""Window features on the hand-worked six-row timeline and on bucket edges."""
+"""Window features on the hand-worked six-row timeline and where timelines are cut."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from fraudscope.functions.calendar import MICROS_PER_HOUR
 from fraudscope.operators import velocity
-from fraudscope.operators.timeline import Timeline, timeline_positions, with_previous
+from fraudscope.operators.timeline import MINUTE, Timeline, timeline_positions, with_previous
 from fraudscope.plans.features import behaviour, library, profile_jobs
 from tests.fixtures import at, timeline_table, transactions
 
@@ -109,29 +110,54 @@ def _spread_timeline(spark):
     return transactions(spark, rows)
 
 
-@pytest.mark.parametrize("bucket_hours", [1, 5, 24, 1000])
-def test_bucket_width_does_not_change_results(spark, bucket_hours):
-    tx = _spread_timeline(spark)
-    bucket = bucket_hours * MICROS_PER_HOUR
-    ref_tl = Timeline.build(tx, lookback=24 * MICROS_PER_HOUR, bucket=10**15)
-    tl = Timeline.build(tx, lookback=24 * MICROS_PER_HOUR, bucket=bucket)
-
-    def counts(t):
-        totals = {"n": velocity.Total("count", 24), "u": velocity.Total("distinct", 24, "merchant_id")}
-        rows = t.home(velocity.with_totals(t, totals).rows)
-        return {r["transaction_id"]: (r["n"], r["u"]) for r in rows.collect()}
-
-    assert counts(tl) == counts(ref_tl)
+@pytest.mark.parametrize("part_rows", [1, 2, 5, 40])
+def test_cutting_timelines_does_not_change_results(spark, part_rows):
+    rng = random.Random(part_rows)
+    rows = [
+        {"transaction_id": f"r{i:03d}", "customer_id": "busy", "merchant_id": rng.choice(["M0", "M1", "M2", None]),
+         "timestamp": at(rng.choice([rng.randint(0, 60), rng.uniform(0, 60)])), "amount": rng.choice([None, 0.1, 2.0, 1e9])}
+        for i in range(150)
+    ]
+    tx = _spread_timeline(spark).union(transactions(spark, rows))
+    whole = Timeline.build(tx, hours=[1, 24])
+    cut = Timeline.build(tx, hours=[1, 24], part_rows=part_rows)
+    assert whole.cuts is None and cut.cuts is not None
+    sizes = cut.rows.groupBy(*cut.parts, F.floor(F.col("_us") / MINUTE).alias("minute")).count()
+    parts = sizes.groupBy(*cut.parts).agg(F.sum("count").alias("n"), F.max("count").alias("most")).collect()
+    assert all(p["n"] < part_rows + p["most"] for p in parts)
+
+    def totals(t):
+        wanted = {
+            f"{of}_{hours}_{with_start}": velocity.Total(of, hours, column, with_start)
+            for of, column in (("count", ""), ("sum", "amount"), ("distinct", "merchant_id")) for hours in (1, 24) for with_start in (True, False)
+        }
+        rows = velocity.with_totals(t, wanted).rows
+        return {r["transaction_id"]: tuple(r[name] for name in wanted) for r in rows.collect()}
+
+    assert totals(cut) == totals(whole)
 
     def prev(t):
-        return {r["transaction_id"]: r["prev__us"] for r in with_previous(t, []).collect()}
+        return {r["transaction_id"]: (r["prev__us"], r["prev_amount"]) for r in with_previous(t, ["amount"]).collect()}
 
-    assert prev(Timeline.build(tx, lookback=0, bucket=bucket)) == prev(Timeline.build(tx, lookback=0, bucket=10**15))
+    assert prev(cut) == prev(whole)
 
     def seq(t):
         return {r["transaction_id"]: r["seq"] for r in timeline_positions(t).collect()}
 
-    assert seq(Timeline.build(tx, lookback=0, bucket=bucket)) == seq(Timeline.build(tx, lookback=0, bucket=10**15))
+    assert seq(cut) == seq(whole)
+
+
+def test_totals_equal_a_plain_loop(spark):
+    tx = _spread_timeline(spark)
+    rows = [(r.transaction_id, r.customer_id, r.merchant_id, r.timestamp.timestamp(), r.amount) for r in tx.collect()]
+    for part_rows in (3, 1000):
+        tl = Timeline.build(tx, hours=[24, 168], part_rows=part_rows)
+        got = {r["transaction_id"]: r for r in velocity.with_rolling(tl, (24, 168)).rows.collect()}
+        for hours in (24, 168):
+            for tid, customer, _, t, _ in rows:
+                frame = [r for r in rows if r[1] == customer and t - hours * 3600 <= r[3] < t]
+                found = [got[tid][f"{name}_{hours}h"] for name in ("tx_count", "tx_amount_sum", "unique_merchants")]
+                assert found == [len(frame), sum(r[4] for r in frame), len({r[2] for r in frame})]
 
 
 def test_feature_library_agrees_with_single_features(spark, sf_tiny):
