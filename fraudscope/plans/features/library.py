@@ -229,6 +229,11 @@ def build_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def select_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The features that the model ranks highest, for every valid transaction."""
+    return select_features(build_features(shared_valid_feed(spark, tables_dir)))
+
+
 def build_rule_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the insights, read their thresholds back, build and write the rule features."""
     out = run_folder(spark, "build_rule_features")

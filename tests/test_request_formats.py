@@ -22,18 +22,29 @@ def outcome(spark):
 
 
 def test_times_without_seconds_or_zone(outcome):
-    times = ["2024-01-01T10:00Z", "2024-01-01T10:00", "2024-01-01 10:00:00.0", "2024-01-01T12:00+02:00", "2024-01-01T12:00:00+02:00"]
+    times = ["2024-01-01T10:00Z", "2024-01-01T10:00", "2024-01-01 10:00:00.0", "2024-01-01T12:00+02:00", "2024-01-01T12:00:00+02:00", "2024-01-01T12:00:00+0200", "2024-01-01T12:00:00,000+02"]
     got = outcome(*[json.dumps(ITEM | {"timestamp": t}) for t in times])
     assert got == [(None, datetime.datetime(2024, 1, 1, 10))] * len(times)
-    assert [r for r, _ in outcome(*[json.dumps(ITEM | {"timestamp": t}) for t in ("10:00", "2024-13-01T10:00Z", "soon")])] == ["bad_timestamp"] * 3
+    bad = ["10:00", "2024-13-01T10:00Z", "soon", "2024-01-01T10:00:00 Europe/Paris", "2024-01-01T10:00:00UTC", "2024-01-01T10:00.5Z"]
+    assert [r for r, _ in outcome(*[json.dumps(ITEM | {"timestamp": t}) for t in bad])] == ["bad_timestamp"] * len(bad)
+    half = outcome(*[json.dumps(ITEM | {"timestamp": f"2024-01-01T10:00:00{mark}5Z"}) for mark in ".,"])
+    assert half == [(None, datetime.datetime(2024, 1, 1, 10, 0, 0, 500_000))] * 2
 
 
 def test_amounts_are_numbers(outcome):
-    bad = ["12d", "Infinity", "NaN", "", "1,5", 0, -1, None]
+    bad = ["12d", "1e400", "Infinity", "NaN", "", "1,5", 0, -1, None]
     assert [r for r, _ in outcome(*[json.dumps(ITEM | {"amount": a}) for a in bad])] == ["bad_amount"] * len(bad)
     assert [r for r, _ in outcome(*[json.dumps(ITEM | {"amount": a}) for a in (3, 0.5, 1e3)])] == [None] * 3
 
 
+def test_places_that_are_no_numbers_are_null(spark):
+    places = ["12d", "Infinity", "1e400", "north", None, "-1.5e1", 7]
+    rows = [(i, datetime.datetime(2024, 1, 1), json.dumps(ITEM | {"location_lat": p, "location_lon": p})) for i, p in enumerate(places)]
+    parsed = parse_requests(spark.createDataFrame(rows, "request_id long, received_at timestamp, body string")).orderBy("request_id").collect()
+    assert [r.latitude for r in parsed] == [r.longitude for r in parsed] == [None] * 5 + [-15.0, 7.0]
+    assert {r.status for r in parsed} == {"valid"}
+
+
 def test_body_is_one_object(outcome):
     body = json.dumps(ITEM)
     bad = [body + " tail", body + body, body + "," + body, "[" + body + "]", body[:-5], "7", ""]
