@@ -29,6 +29,8 @@ from fraudscope.llm.common import read_documents, tokenizer_path, use_small_batc
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A blank after a visible character always starts a new word under PATTERN.
 WORD_START = re.compile(r"(?<=[^\s\x1c-\x1f\x85])[ \n]")
+# Runs of white space too long for the pattern's search; these are the characters that it counts as white space.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 CUT_BITS = 9  # a cut every 512 characters on average
 KEPT_CHARS = 8_000_000
 
@@ -77,10 +79,22 @@ class ChunkEncoder:
         self.kept: dict[str, array] = {}
         self.room = KEPT_CHARS
 
+    def _plain(self, text: str) -> list[int]:
+        """Tokens of a piece of text.  A long run of white space is one word, without its last character if another word follows."""
+        ids, done = [], 0
+        for run in LONG_BLANK.finditer(text):
+            start, end = run.span()
+            if end < len(text) and not text.startswith(tuple(self.encoding.special_tokens_set), end):
+                end -= 1
+            ids += self.encoding.encode(text[done:start], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[start:end])
+            done = end
+        return ids + self.encoding.encode(text[done:], allowed_special="all")
+
     def _inside(self, text: str) -> array:
         ids = self.kept.get(text)
         if ids is None:
-            ids = array("i", self.encoding.encode(text, allowed_special="all"))
+            ids = array("i", self._plain(text))
             if self.room < len(text):
                 self.kept.clear()
                 self.room = KEPT_CHARS
@@ -96,12 +110,12 @@ class ChunkEncoder:
             last = _last_word_start(text, first, end)
             if last > first:
                 if first > done:
-                    ids += self.encoding.encode(text[done:first], allowed_special="all")
+                    ids += self._plain(text[done:first])
                 ids += self._inside(text[first:last])
                 done = last
             start = end
         if done < len(text):
-            ids += self.encoding.encode(text[done:], allowed_special="all")
+            ids += self._plain(text[done:])
         return ids
 
 

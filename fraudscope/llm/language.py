@@ -149,12 +149,14 @@ class WordTable(dict):
         return row
 
     def text_scores(self, text: str) -> np.ndarray | None:
-        """Log-probability of a text in each language; none without letters."""
+        """Log-probability of a text in each language; none without letters, and "½" is none."""
         words = WORD.findall(text.lower())
+        if not any(c.isalpha() for word in words for c in word):
+            return None
         if len(self) > KEPT_WORDS:
             self.clear()
         rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
-        return self.scores[rows].sum(axis=0) if words else None
+        return self.scores[rows].sum(axis=0)
 
 
 _tables: dict[str, WordTable] = {}

@@ -48,10 +48,10 @@ def test_languages_of_odd_rows(spark):
     docs = spark.createDataFrame(rows + [(99, "x y", None, ""), (None, None, "en", "")], SCHEMA)
     model = language.fit(docs, tokenizer_path("piece_bpe_32k.model"))
     assert model.languages == ["en", "fr"]
-    odd = [(1, text("thern"), None, ""), (2, text("quélo"), None, ""), (3, None, None, ""), (4, "12 ... _", None, ""), (5, "", None, "")]
+    odd = [(1, text("thern"), None, ""), (2, text("quélo"), None, ""), (3, None, None, ""), (4, "12 ... _", None, ""), (5, "", None, ""), (6, "½ ²", None, "")]
     found = spark.createDataFrame(odd, SCHEMA)
     got = {r.doc_id: r.found for r in found.select("doc_id", language.identify(found.text, model).alias("found")).collect()}
-    assert [got[i].lang for i in range(1, 6)] == ["en", "fr", "und", "und", "und"]
+    assert [got[i].lang for i in range(1, 7)] == ["en", "fr", "und", "und", "und", "und"]
     assert all(0 <= g.score <= 1 for g in got.values()) and got[1].score > 0.9
     nothing = language.fit(docs.limit(0), tokenizer_path("piece_bpe_32k.model"))
     assert {r[0].lang for r in found.select(language.identify(found.text, nothing)).collect()} == {"und"}

@@ -35,6 +35,15 @@ def test_chunked_encoding_equals_whole_encoding():
         assert encoder.encoding.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_white_space():
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    encoder = bpe.ChunkEncoder(tokenizer_path("byte_bpe_50k.json"))
+    blanks = [" " * 20_001, "\n" * 20_000, " \t\x85\u3000" * 6000, " " * 1_100_000]
+    for blank in blanks:
+        for text in (blank, f"word{blank}word", f"{blank}<|endoftext|>{blank}. x", f"a b{blank}\x1c{blank}"):
+            assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_transducer_counts_equal_the_library():
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
     transducer = token_counts.Transducer(tokenizer_path("piece_bpe_32k.model"))
