@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from fraudscope.llm.common import written
 from fraudscope.session import run_folder, table_path
 
 SEGMENT_BYTES = 16_384
@@ -195,6 +196,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(F.col("record_type") == "response", base32_sha1(F.col("payload"))).otherwise(F.col("digest")).alias("payload_digest"),
     )
+    pages = written(pages, "archived_pages")  # so that payloads are put together once
     stored = pages.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("best"), F.col("payload_bytes").alias("stored_bytes")
     )
