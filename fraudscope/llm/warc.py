@@ -119,7 +119,7 @@ def parse_records(data: bytes) -> Iterator[dict]:
             "record_id": name,
             "record_type": fields.get("warc-type"),
             "origin_id": fields.get("warc-segment-origin-id", name).strip("<>"),
-            "segment": number("warc-segment-number") or 1,
+            "segment": number("warc-segment-number"),
             "total_length": number("warc-segment-total-length"),
             "page_id": number("page-id"),
             "url": fields.get("warc-target-uri"),
@@ -172,10 +172,14 @@ def reassemble(records: DataFrame) -> DataFrame:
 
     ``complete`` is false when segments are missing or the stated total length
     differs; such a record keeps the bytes that can be read.  A repeated
-    segment counts once.
+    segment counts once.  Records without a segment number are whole as they
+    stand and are not moved.
     """
+    segmented = F.col("segment").isNotNull() | F.col("record_type").eqNullSafe("continuation")
     first = F.col("segment") == 1
     own = ["record_id", "record_type", "page_id", "url", "digest", "refers_to"]
+    single = records.where(~segmented).select(*own, F.lit(True).alias("complete"), http_payload("block").alias("payload"))
+    records = records.where(segmented).withColumn("segment", F.coalesce("segment", F.lit(1)))
     whole = records.groupBy("origin_id").agg(
         F.sort_array(F.collect_set(F.struct("segment", "block"))).alias("parts"),
         F.max("total_length").alias("total_length"),
@@ -186,7 +190,7 @@ def reassemble(records: DataFrame) -> DataFrame:
     numbers = F.col("parts.segment")
     complete = numbers == F.sequence(F.lit(1), F.size("parts"))
     complete &= F.coalesce(F.octet_length("block") == F.col("total_length"), F.size("parts") == 1)
-    return whole.select(*own, complete.alias("complete"), http_payload("block").alias("payload"))
+    return single.unionByName(whole.select(*own, complete.alias("complete"), http_payload("block").alias("payload")))
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -200,6 +204,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
     stored = pages.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("best"), F.col("payload_bytes").alias("stored_bytes")
     )
+    stored = stored.dropDuplicates(["refers_to"])  # repeated rows are stored under one name
     return pages.join(stored, "refers_to", "left").select(
         "page_id",
         F.coalesce("stored_bytes", "payload_bytes").alias("payload_bytes"),
