@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fraudscope.llm.common import read_documents, text_key, written
-from fraudscope.llm.words import RunHasher, texts_of, word_hashes
+from fraudscope.llm.common import read_documents, text_key, use_small_batches, written
+from fraudscope.llm.words import RunHasher, mix, texts_of, word_hashes
 
 WINDOW = 35
 EDGE = 8
 WINDOWS_PER_EDGE = WINDOW - EDGE + 1
 BITMAP_BITS = 27  # 16 MB; when it fills up, more unique text is compared, with the same result
-PATHS = "x long, y long, start int, edge long, path long"
+PATHS = "x long, y long, start int, edge long, path long, size int"
 
 
 def paths_of(text: bytes) -> tuple[RunHasher, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,27 +50,47 @@ def paths_of(text: bytes) -> tuple[RunHasher, np.ndarray, np.ndarray, np.ndarray
     return runs, first, last, edges[least[first]]
 
 
-def _seen_twice(docs: DataFrame) -> Broadcast:
-    """Bitmap of the edges that occur at least twice, by the first bits of their hash."""
+def _place(edge: np.ndarray) -> np.ndarray:
+    """Bit of an edge in a bitmap. Edges are least hashes and so lie close together, which mixing mends."""
+    return mix(edge) >> np.uint64(64 - BITMAP_BITS)
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [paths_of(t)[3] for t in texts_of(batch.column(0))]
-            bits = np.concatenate(found or [np.zeros(0, np.uint64)]) >> np.uint64(64 - BITMAP_BITS)
-            yield pa.record_batch([pa.array(bits.astype(np.int32))], ["bit"])
 
-    bits = docs.select("text").mapInArrow(places, "bit int").groupBy("bit").count().where("count > 1")
+def _bitmap(bits: DataFrame) -> Broadcast:
+    """A bitmap with the numbers in ``bit`` set."""
     parts = bits.groupBy((F.col("bit") / 32768).cast("int").alias("part")).agg(
         F.bitmap_construct_agg((F.col("bit") % 32768).cast("long")).alias("bits")
     )
     bitmap = np.zeros((max(1, (1 << BITMAP_BITS) // 32768), 4096), dtype=np.uint8)
     for row in parts.collect():  # at most the fixed size of the bitmap
         bitmap[row.part] = np.frombuffer(bytes(row.bits), dtype=np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    return bits.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+
+def _seen_twice(docs: DataFrame) -> Broadcast:
+    """Bitmap of the edges that occur at least twice."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [paths_of(t)[3] for t in texts_of(batch.column(0))]
+            bits = _place(np.concatenate(found or [np.zeros(0, np.uint64)]))
+            yield pa.record_batch([pa.array(bits.astype(np.int32))], ["bit"])
+
+    return _bitmap(docs.select("text").mapInArrow(places, "bit int").groupBy("bit").count().where("count > 1"))
+
+
+def _marked(edges: DataFrame) -> Broadcast:
+    """Bitmap of the given edges."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = _place(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+            yield pa.record_batch([pa.array(bits.astype(np.int32))], ["bit"])
+
+    return _bitmap(edges.select("edge").mapInArrow(places, "bit int"))
 
 
-def _paths(docs: DataFrame, seen: Broadcast, with_windows: bool) -> DataFrame:
-    """Paths whose edge was seen twice: text key, first window, hashes of edge and path, and of each window."""
+def _paths(docs: DataFrame, marked: Broadcast, with_windows: bool) -> DataFrame:
+    """Paths whose edge is in the bitmap: text key, first window, hashes of edge and path, and of each window."""
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,12 +98,12 @@ def _paths(docs: DataFrame, seen: Broadcast, with_windows: bool) -> DataFrame:
             rows, columns, windows = [], [], []
             for row, text in enumerate(texts_of(batch.column(2))):
                 runs, first, last, edge = paths_of(text)
-                place = edge >> np.uint64(64 - BITMAP_BITS)
-                twice = np.flatnonzero(seen.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-                if len(twice):
-                    first, last = first[twice], last[twice]
-                    rows.append(np.full(len(twice), row))
-                    columns.append((first, edge[twice], runs.runs(first, last + WINDOW), last - first + 1))
+                place = _place(edge)
+                found = np.flatnonzero(marked.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                if len(found):
+                    first, last = first[found], last[found]
+                    rows.append(np.full(len(found), row))
+                    columns.append((first, edge[found], runs.runs(first, last + WINDOW), last - first + 1))
                     if with_windows:
                         grams = runs.grams(WINDOW)
                         windows += [grams[a : b + 1] for a, b in zip(first.tolist(), last.tolist())]
@@ -91,8 +111,8 @@ def _paths(docs: DataFrame, seen: Broadcast, with_windows: bool) -> DataFrame:
                 continue
             row = np.concatenate(rows)
             start, edge, path, size = (np.concatenate(c) for c in zip(*columns))
-            arrays = [keys[0][row], keys[1][row], start.astype(np.int32), edge.view(np.int64), path.view(np.int64)]
-            names = ["x", "y", "start", "edge", "path"]
+            arrays = [keys[0][row], keys[1][row], start.astype(np.int32), edge.view(np.int64), path.view(np.int64), size.astype(np.int32)]
+            names = ["x", "y", "start", "edge", "path", "size"]
             arrays = [pa.array(a) for a in arrays]
             if with_windows:
                 ends = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
@@ -105,14 +125,16 @@ def _paths(docs: DataFrame, seen: Broadcast, with_windows: bool) -> DataFrame:
     return docs.select(key.x.alias("x"), key.y.alias("y"), "text").mapInArrow(paths, schema)
 
 
-def _repeated_windows(paths: DataFrame) -> DataFrame:
+def _repeated_windows(texts: DataFrame, places: DataFrame) -> DataFrame:
     """For each path with repeated windows, which they are: bit i of ``mask`` for its i-th window."""
-    distinct = paths.groupBy("edge", "path").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
-    distinct = written(distinct.withColumn("size", F.size("windows")), "paths")
-    branching = distinct.groupBy("edge").count().where("count > 1").select("edge")
-    alone = distinct.select("edge", "path", "n", "size").where("n > 1").join(branching, "edge", "left_anti")
+    distinct = written(places.groupBy("edge", "path").agg(F.count("*").alias("n"), F.first("size").alias("size")), "paths")
+    branching = written(distinct.groupBy("edge").count().where("count > 1").select("edge"), "branching")
+    alone = distinct.where("n > 1").join(branching, "edge", "left_anti")
     whole = alone.select("edge", "path", F.expr("shiftleft(1L, size) - 1 as mask"))
-    branches = distinct.select("edge", "path", "n", "windows").join(branching, "edge")
+    # Only where paths branch are their windows needed, so the texts are read again for those.
+    branches = _paths(texts, _marked(branching), True).join(branching, "edge", "left_semi")
+    branches = branches.groupBy("edge", "path").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
+    branches = written(branches, "branches")
     windows = branches.select("edge", "path", "n", F.posexplode("windows").alias("i", "window"))
     repeated = windows.groupBy("edge", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
     bit = F.expr("shiftleft(1L, i)")
@@ -152,12 +174,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Words are what stands between ASCII white space.  A word goes if any window
     of ``WINDOW`` words over it has the same words as a window that starts
     elsewhere, in this or another document, so every occurrence goes.  Null and
-    shorter texts lose nothing.  Repeated rows repeat each other.
+    shorter texts lose nothing.  Repeated rows repeat each other.  An input
+    column named ``removal`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("text")
-    seen = _seen_twice(texts)
-    masks = _repeated_windows(_paths(texts, seen, True))
-    places = _paths(texts, seen, False).join(masks, ["edge", "path"])
+    places = written(_paths(texts, _seen_twice(texts), False), "places")
+    places = places.join(_repeated_windows(texts, places), ["edge", "path"])
     places = places.groupBy("x", "y", "start").agg(F.first("mask").alias("mask"))  # once for all copies of a text
     spans = places.groupBy(F.struct("x", "y").alias("_text_key")).agg(F.collect_list(F.struct("start", "mask")).alias("_spans"))
     rows = docs.withColumn("_text_key", text_key(F.col("text"))).join(spans, "_text_key", "left")
