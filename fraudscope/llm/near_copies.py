@@ -24,10 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudscope.llm.common import read_documents, text_key, written
+from fraudscope.llm.common import read_documents, text_key, use_small_batches, written
 from fraudscope.llm.components import connected_components
 from fraudscope.llm.words import RunHasher, mix, texts_of, word_hashes
 
@@ -98,7 +98,7 @@ def draws(shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """One consistent weighted sample per draw, as a hash of the shingle and its quantised weight."""
     h = mix(shingle ^ _DRAW_KEYS)
     random = h.view(np.uint16).reshape(*h.shape, 4)
-    r, log_c, beta = _GAMMA[random[..., 0]], _LOG_GAMMA[random[..., 1]], random[..., 2] * np.float32(1 / 65536)
+    r, log_c, beta = _GAMMA.take(random[..., 0]), _LOG_GAMMA.take(random[..., 1]), random[..., 2] * np.float32(1 / 65536)
     step = np.log(weight).astype(np.float32) / r
     step += beta
     np.floor(step, out=step)
@@ -214,16 +214,34 @@ def _promising(pairs: DataFrame, bands: DataFrame) -> DataFrame:
     return both.where(same >= SHARED_BANDS).select("a", "b")
 
 
+def _drawn_pairs(named: DataFrame, number: int) -> DataFrame:
+    """Pairs of texts of different groups to compare in a round, about ``DRAWN`` for a text however large its buckets are.
+
+    Each bucket draws texts that the others meet: by hash, from those that share
+    most buckets, since they are in the middle of their group.  The hash leaves
+    out the band, so that texts with many buckets in common meet the same few
+    texts in all of them.
+    """
+    member, seeds = F.struct("key", "group"), [F.lit(number * DRAWN + i) for i in range(DRAWN)]
+    others = F.array(*[F.min_by(member, F.struct(-F.col("n_shared"), F.xxhash64("key", seed))) for seed in seeds])
+    drawn = named.groupBy("band", "value").agg(F.array_distinct(others).alias("others"))
+    met = named.join(drawn, ["band", "value"]).select("key", "group", F.explode("others").alias("other"))
+    met = met.where("group != other.group").groupBy("key", "other.key").agg(F.count("*").alias("n")).toDF("a", "b", "n")
+    return met.where(F.col("n") >= SHARED_BANDS).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def group_texts(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate texts: ``node`` and ``component`` text keys, for texts with a near copy."""
+    use_small_batches(docs.sparkSession)
     idf = docs.sparkSession.sparkContext.broadcast(rarity(docs))
     texts = docs.select(text_key(F.col("text")).alias("key"), "text")
     bands = texts.select("key", band_hashes(F.col("text"), idf).alias("bands")).where("bands is not null")
     bands = written(bands.groupBy("key").agg(F.first("bands").alias("bands")), "bands")
     buckets = bands.select("key", F.posexplode("bands").alias("band", "value"))
     sizes = buckets.groupBy("band", "value").agg(F.count("*").alias("n"), F.min("key").alias("least")).where("n > 1")
-    shared = written(buckets.join(sizes.drop("n"), ["band", "value"]), "buckets")
-    candidates = shared.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_BANDS).select("key")
+    shared = buckets.join(sizes.drop("n"), ["band", "value"]).withColumn("n_shared", F.count("*").over(Window.partitionBy("key")))
+    shared = written(shared.where(F.col("n_shared") >= SHARED_BANDS), "buckets")
+    candidates = shared.select("key").distinct()
     bands = written(bands.join(candidates, "key", "left_semi"), "bands")
     texts = written(texts.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
     # First each text meets only the least text that it shares most buckets with. That joins most groups.
@@ -235,18 +253,11 @@ def group_texts(docs: DataFrame) -> DataFrame:
     for number in range(1, ROUNDS + 2):
         groups = written(connected_components(links), "groups")
         named = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
-            "band", "value", "key", F.coalesce("component", "key").alias("group")
+            "band", "value", "key", "n_shared", F.coalesce("component", "key").alias("group")
         )
         if number > ROUNDS:
             break
-        # Each round draws further texts of the bucket by hash, to compare the other groups with.
-        member, seeds = F.struct("key", "group"), [F.lit(number * DRAWN + i) for i in range(DRAWN)]
-        others = F.array(*[F.min_by(member, F.xxhash64("key", "band", seed)) for seed in seeds])
-        drawn = named.groupBy("band", "value").agg(F.array_distinct(others).alias("others"))
-        met = named.join(drawn, ["band", "value"]).select("key", "group", F.explode("others").alias("other"))
-        pairs = met.where("group != other.group")
-        pairs = pairs.select(F.greatest("key", "other.key").alias("a"), F.least("key", "other.key").alias("b")).distinct()
-        pairs = written(_promising(pairs.join(tried, ["a", "b"], "left_anti"), bands), "pairs")
+        pairs = written(_drawn_pairs(named, number).join(tried, ["a", "b"], "left_anti"), "pairs")
         new = None if pairs.isEmpty() else written(_linked(pairs, texts, idf), "links")
         if new is None or new.isEmpty():
             break

@@ -88,6 +88,17 @@ def test_near_copies_among_texts_around_one_passage(spark, tmp_path):
     assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i in range(800)}
 
 
+def test_texts_of_large_buckets_meet_few_others(spark):
+    # Made-up buckets: 300 texts, each its own group, share all of them.
+    n = 300
+    rows = [(band, 0, (i, i), near_copies.BANDS, (i, i)) for band in range(near_copies.BANDS) for i in range(n)]
+    key = "struct<x:long,y:long>"
+    named = spark.createDataFrame(rows, f"band int, value long, key {key}, n_shared long, group {key}")
+    pairs = near_copies._drawn_pairs(named, 1)
+    assert n - 1 <= pairs.count() <= near_copies.DRAWN * n
+    assert pairs.select("a").union(pairs.select("b")).distinct().count() == n
+
+
 def test_draws_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(2)
     shingle = rng.integers(0, 2**63, 300, dtype=np.uint64)
